@@ -10,9 +10,9 @@ from __future__ import annotations
 
 # Routing of every stored object: identity from a well-formed path, kind by the first
 # matching filename rule, action by kind.
-_ROUTED_CTE = """
+_ROUTED_CTE_TEMPLATE = """
 routed_parts AS (
-  SELECT o.*, string_split(o.path, '/') AS p FROM stored_objects o
+  SELECT o.*, string_split(o.path, '/') AS p FROM {objects} o
 ),
 routed_ident AS (
   SELECT *, (len(p) = 6 AND p[1] = 'site_upload'
@@ -41,6 +41,7 @@ routed_kind AS (
     ELSE 'error' END AS kind
   FROM routed
 )"""
+_ROUTED_CTE = _ROUTED_CTE_TEMPLATE.format(objects="stored_objects")
 
 ROUTED_OBJECTS_SQL = f"""
 WITH {_ROUTED_CTE}
@@ -439,6 +440,42 @@ SELECT m.study, m.package, m.version,
 FROM mine m
 """
 
+DISTINCT_DELTAS_SQL = "SELECT DISTINCT * FROM ledger_deltas"
+
+# The download of core__count_encounter__003 as text: numbers in plain decimal,
+# booleans as True and False, NULL as an empty field (read back as NULL).
+EXPORTED_ENCOUNTERS_SQL = f"""
+WITH {_ENCOUNTER_MERGE_CTE}
+SELECT CAST(cnt AS VARCHAR) AS cnt, gender, CAST(age AS VARCHAR) AS age, race, visit_month,
+       enc_class, CASE WHEN inpatient THEN 'True' WHEN NOT inpatient THEN 'False' END AS inpatient,
+       site
+FROM m
+"""
+
+EXPORTED_ENCOUNTER_RECORDS_SQL = f"""
+WITH {_ENCOUNTER_MERGE_CTE}
+SELECT cnt, gender, age, race, visit_month, enc_class, inpatient, site FROM m
+"""
+
+_RETRACTED_PREFIX = """
+target AS (SELECT site FROM upload_batches ORDER BY uploaded_at, upload_id LIMIT 1),
+gone AS (
+  SELECT file_id FROM (SELECT file_id, path, string_split(path, '/') AS p FROM stored_objects)
+  WHERE len(p) = 6 AND p[1] = 'site_upload' AND len(list_filter(p, lambda x: x = '')) = 0
+    AND p[2] = 'core' AND p[4] = (SELECT site FROM target)
+    AND (ends_with(p[6], '.cube.parquet') OR ends_with(p[6], '.annotated_cube.parquet'))
+    AND NOT ends_with(p[6], '.archive.parquet') AND NOT ends_with(p[6], '.meta.parquet')
+    AND NOT ends_with(p[6], '.flat.parquet') AND NOT contains(path, '/discovery__')
+    AND NOT contains(path, '/catalog__') AND NOT contains(path, '__meta_')
+),
+kept AS (SELECT * FROM stored_objects WHERE file_id NOT IN (SELECT file_id FROM gone)),"""
+
+# Encounter aggregates of study core merged without the earliest uploader's cube files.
+RETRACTED_SITE_SQL = ("WITH " + _RETRACTED_PREFIX
+                      + _ENCOUNTER_MERGE_CTE.replace(_ROUTED_CTE,
+                                                     _ROUTED_CTE_TEMPLATE.format(objects="kept"))
+                      + "\nSELECT * FROM merged WHERE study = 'core'\n")
+
 # Query name -> SQL restating its result.
 BY_QUERY = {
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,
@@ -476,4 +513,13 @@ BY_QUERY = {
     "publish_flat_tables": CURRENT_FLAT_ROWS_SQL,
     "latest_package_version": LATEST_PACKAGE_VERSION_SQL,
     "retraction_plan": RETRACTION_PLAN_SQL,
+    "export_aggregate_csv": EXPORTED_ENCOUNTERS_SQL,
+    "export_aggregate_pipe": EXPORTED_ENCOUNTERS_SQL,
+    "export_aggregate_json": EXPORTED_ENCOUNTER_RECORDS_SQL,
+    "upload_to_chart": CHART_COUNTS_SQL,
+    "upload_to_export": EXPORTED_ENCOUNTERS_SQL,
+    "stream_merge_aggregates": MERGED_ENCOUNTERS_SQL,
+    "stream_upload_ledger": UPLOAD_LEDGER_SQL,
+    "stream_dedup_deltas": DISTINCT_DELTAS_SQL,
+    "retract_site": RETRACTED_SITE_SQL,
 }
