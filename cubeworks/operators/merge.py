@@ -28,18 +28,27 @@ def level_column(dims: Sequence[str]):
     return expr.cast("int")
 
 
-def contributed_cells(cells: DataFrame, contributions: DataFrame, kind: str | None = None) -> DataFrame:
+# Most contribution rows a merge broadcasts: one row per site and package version, a
+# few dozen bytes each, so this bound keeps the broadcast well under 100 MB.
+BROADCAST_CONTRIBUTIONS = 1_000_000
+
+
+def contributed_cells(cells: DataFrame, contributions: DataFrame, kind: str | None = None,
+                      contribution_rows: int | None = None) -> DataFrame:
     """Cell rows of the contributing files, tagged with their package identity and site.
 
-    ``contributions`` has one row per site and package version, so it is small next to
-    the cells; adaptive execution broadcasts it when its measured size allows and
-    otherwise shuffles both sides on ``file_id``.
+    ``contributions`` has one row per site and package version. When its measured row
+    count (``contribution_rows``) is within ``BROADCAST_CONTRIBUTIONS`` it is broadcast
+    and the cells are never shuffled for the join; otherwise (or when unknown) both
+    sides are shuffled on ``file_id`` and the cell table is never broadcast.
     """
     chosen = contributions
     if kind is not None:
         chosen = chosen.where(F.col("kind") == kind)
     chosen = chosen.select("file_id", "study", "package", "version", "site")
-    return cells.join(chosen, "file_id", "inner")
+    if contribution_rows is not None and contribution_rows <= BROADCAST_CONTRIBUTIONS:
+        return cells.join(F.broadcast(chosen), "file_id", "inner")
+    return cells.hint("shuffle_merge").join(chosen, "file_id", "inner")
 
 
 def merge_cubes(tagged: DataFrame, dims: Sequence[str], measure: str = "cnt",

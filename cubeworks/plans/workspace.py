@@ -72,7 +72,16 @@ class Workspace:
 
     @cached_property
     def contributions(self) -> DataFrame:
-        return validation.select_contributions(self.validated)
+        """The chosen file per site and package version, checkpointed.
+
+        It is small (one row per site and package version) and read by every merge,
+        profile and catalog, so it is computed once and written to the checkpoint folder.
+        """
+        return validation.select_contributions(self.validated).checkpoint(eager=True)
+
+    @cached_property
+    def contribution_rows(self) -> int:
+        return self.contributions.count()
 
     # -- aggregates ------------------------------------------------------------------
     def merged(self, kind: str) -> DataFrame:
@@ -82,7 +91,8 @@ class Workspace:
             return pinned
         table, dims = FAMILIES[kind]
         cells = getattr(self.tables, table)
-        tagged = merge_ops.contributed_cells(cells, self.contributions, kind)
+        tagged = merge_ops.contributed_cells(cells, self.contributions, kind,
+                                             self.contribution_rows)
         return merge_ops.merge_cubes(tagged, dims)
 
     @cached_property
