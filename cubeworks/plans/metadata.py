@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cubeworks.operators import catalog as catalog_ops
 from cubeworks.operators import ledger, manifests
 from cubeworks.plans.workspace import Workspace
+from cubeworks.session import new_run_dir
+from cubeworks.sinks import tables as sink
 from cubeworks.sources.tables import Tables
 
 LEDGER_COLUMNS = ledger.LEDGER_KEY + ledger.LEDGER_FIELDS
@@ -123,3 +125,25 @@ def find_studies(spark: SparkSession, base_dir: str, study: str = "core",
     latest = catalog_ops.latest_study_version(ws.resolved_manifests.select("study", "version"))
     return tables.join(F.broadcast(latest.where(F.col("study") == F.lit(study))),
                        ["study", "version"], "left_semi")
+
+
+def publish_ledger(spark: SparkSession, base_dir: str, store: str) -> str:
+    """Write the folded ledger as a table and as one nested JSON document per site."""
+    table = sink.write_table(fold_upload_ledger(spark, base_dir), f"{store}/ledger")
+    sink.write_nested_json(spark.read.parquet(table), f"{store}/ledger_json", "site",
+                           ["study", "package", "version"], ledger.LEDGER_FIELDS)
+    return store
+
+
+def ledger_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upload status ledger as nested JSON per site: ``site, doc``."""
+    store = publish_ledger(spark, base_dir, new_run_dir(spark, "ledger"))
+    return spark.read.schema("site string, doc string").json(f"{store}/ledger_json")
+
+
+def upload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cube files refused by validation, with the reason and their ``last_error`` delta."""
+    ws = Workspace(spark, base_dir)
+    return (ws.validated.where(~F.col("valid"))
+            .select("file_id", "study", "package", "site", "version", "uploaded_at", "reason",
+                    F.lit("last_error").alias("field"), F.col("uploaded_at").alias("value")))

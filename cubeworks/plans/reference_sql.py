@@ -440,6 +440,13 @@ SELECT m.study, m.package, m.version,
 FROM mine m
 """
 
+QUARANTINED_UPLOADS_SQL = f"""
+WITH {_VALIDATED_CTE}
+SELECT file_id, study, package, site, version, uploaded_at, reason,
+       'last_error' AS field, uploaded_at AS value
+FROM validated WHERE reason IS NOT NULL
+"""
+
 DISTINCT_DELTAS_SQL = "SELECT DISTINCT * FROM ledger_deltas"
 
 # The download of core__count_encounter__003 as text: numbers in plain decimal,
@@ -522,4 +529,5 @@ BY_QUERY = {
     "stream_upload_ledger": UPLOAD_LEDGER_SQL,
     "stream_dedup_deltas": DISTINCT_DELTAS_SQL,
     "retract_site": RETRACTED_SITE_SQL,
+    "upload_quarantine": QUARANTINED_UPLOADS_SQL,
 }

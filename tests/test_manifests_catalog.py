@@ -108,3 +108,21 @@ def test_enrich_dictionary_first_entry_wins(spark):
     got = {r.column: (r.type, r.display, r.description)
            for r in catalog_ops.enrich_dictionary(tables, decoded, profiles).collect()}
     assert got == {"gender": ("string", "Gender", "first"), "age": ("integer", None, None)}
+
+
+def test_ledger_documents_round_trip(spark, small_dir):
+    import json
+
+    from cubeworks.plans import metadata
+    docs = metadata.ledger_documents(spark, small_dir).collect()
+    rebuilt = set()
+    for row in docs:
+        for study, packages in json.loads(row.doc).items():
+            for package, versions in packages.items():
+                for version, fields in versions.items():
+                    rebuilt.add((row.site, study, package, version,
+                                 tuple(fields.get(f) is not None for f in metadata.ledger.LEDGER_FIELDS)))
+    folded = {(r.site, r.study, r.package, r.version,
+               tuple(r[f] is not None for f in metadata.ledger.LEDGER_FIELDS))
+              for r in metadata.fold_upload_ledger(spark, small_dir).collect()}
+    assert rebuilt == folded
