@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeworks.operators import catalog as catalog_ops
 from cubeworks.operators import ledger, manifests
+from cubeworks.plans.uploads import published_workspace
 from cubeworks.plans.workspace import Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
@@ -61,23 +62,23 @@ def resolve_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_aggregate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact column profiles of every merged aggregate."""
-    return Workspace(spark, base_dir).aggregate_profiles()
+    return published_workspace(spark, base_dir).aggregate_profiles()
 
 
 def profile_columns_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column profiles of every merged aggregate with sketch-based distinct counts."""
-    return Workspace(spark, base_dir).aggregate_profiles(approx=True)
+    return published_workspace(spark, base_dir).aggregate_profiles(approx=True)
 
 
 def rebuild_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile and total of every published table, recomputed from data."""
-    return Workspace(spark, base_dir).profiles.select(
+    return published_workspace(spark, base_dir).profiles.select(
         "table_id", "column", "type", "distinct_values_count", "total")
 
 
 def build_package_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every published data package with id, version, site and total."""
-    return Workspace(spark, base_dir).catalog.select(*catalog_ops.CATALOG_COLUMNS)
+    return published_workspace(spark, base_dir).catalog.select(*catalog_ops.CATALOG_COLUMNS)
 
 
 def latest_package_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,12 +90,12 @@ def latest_package_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_study_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study version, each stage's published tables from the current manifest."""
-    return Workspace(spark, base_dir).study_catalog
+    return published_workspace(spark, base_dir).study_catalog
 
 
 def enrich_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of each catalogued table with data-dictionary overrides."""
-    ws = Workspace(spark, base_dir)
+    ws = published_workspace(spark, base_dir)
     return catalog_ops.enrich_dictionary(ws.study_catalog, ws.current_manifests, ws.profiles)
 
 
@@ -118,7 +119,7 @@ def find_packages(spark: SparkSession, base_dir: str, name: str = "count_encount
 def find_studies(spark: SparkSession, base_dir: str, study: str = "core",
                  version: str = "@latest") -> DataFrame:
     """A study's table list at a version; ``@latest`` resolves numerically."""
-    ws = Workspace(spark, base_dir)
+    ws = published_workspace(spark, base_dir)
     tables = ws.study_catalog.where(F.col("study") == F.lit(study))
     if version != "@latest":
         return tables.where(F.col("version") == F.lit(version))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cubeworks.operators import flat as flat_ops
 from cubeworks.operators import merge as merge_ops
 from cubeworks.operators import routing
 from cubeworks.plans.workspace import FAMILIES, Workspace
@@ -107,6 +108,8 @@ def publish_uploads(ws: Workspace, store: str) -> str:
         ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
     deltas = error_deltas(ws.validated).unionByName(aggregation_deltas(ws.contributions))
     sink.write_table(deltas, f"{store}/ledger_deltas")
+    publish_flat_tables(ws, store)
+    ws.pin(flat_rows=read_flat_rows(spark, store))
     ws.pin(profiles=spark.read.parquet(sink.write_table(ws.profiles, f"{store}/profiles")))
     catalog = spark.read.parquet(sink.write_table(ws.catalog, f"{store}/catalog"))
     sink.write_nested_json(catalog, f"{store}/catalog_json", "study", ["id"],
@@ -114,6 +117,38 @@ def publish_uploads(ws: Workspace, store: str) -> str:
     return store
 
 
+def publish_flat_tables(ws: Workspace, store: str) -> str:
+    """Write each current flat table (one partition per study, package, site and
+    version) and list the replaced uploads as archived."""
+    current = ws.current_flats.select("file_id", "table_id")
+    sink.write_table(ws.flat_rows, f"{store}/flat", ["study", "package", "site", "version"])
+    sink.write_table(flat_ops.superseded_flat_files(ws.flat_uploads, current),
+                     f"{store}/flat_archive")
+    return store
+
+
+def read_flat_rows(spark: SparkSession, store: str) -> DataFrame:
+    schema = T.StructType(SCHEMAS["flat_rows"].fields + [
+        T.StructField("table_id", T.StringType())] + [
+        T.StructField(c, T.StringType()) for c in ("study", "package", "site", "version")])
+    return spark.read.schema(schema).parquet(f"{store}/flat")
+
+
+def published_workspace(spark: SparkSession, base_dir: str) -> Workspace:
+    """A workspace whose derived tables are the ones published from ``base_dir``."""
+    store = published_store(spark, base_dir)
+    ws = Workspace(spark, base_dir)
+    ws.pin(routed=spark.read.parquet(f"{store}/routed"),
+           validated=spark.read.parquet(f"{store}/validated"),
+           contributions=spark.read.parquet(f"{store}/contributions"),
+           flat_rows=read_flat_rows(spark, store),
+           profiles=spark.read.parquet(f"{store}/profiles"),
+           catalog=spark.read.parquet(f"{store}/catalog"))
+    for kind in FAMILY_NAMES:
+        ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
+    return ws
+
+
 _PUBLISHED: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
 
@@ -121,13 +156,14 @@ _LOCK = threading.Lock()
 def published_store(spark: SparkSession, base_dir: str) -> str:
     """The store published from ``base_dir`` in this application, publishing it once.
 
-    Chart and export requests then read the written aggregates, pruned to one package
-    version by partition and to one level by row-group statistics.
+    Dashboard requests (charts, exports, profiles, catalogs) then read the written
+    tables; a chart reads one package version's partition and, through ``_level``, only
+    the row groups of its level.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
     with _LOCK:
         if key not in _PUBLISHED:
             store = new_run_dir(spark, "publish")
-            publish_aggregates(Workspace(spark, base_dir), store)
+            publish_uploads(Workspace(spark, base_dir), store)
             _PUBLISHED[key] = store
         return _PUBLISHED[key]

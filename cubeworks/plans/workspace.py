@@ -122,6 +122,10 @@ class Workspace:
             "table_id", paths.aggregate_id(F.col("study"), F.col("package"), F.col("version")))
 
     def aggregate_profiles(self, approx: bool = False) -> DataFrame:
+        """Profiles of the merged aggregates (exact, or with sketch-based counts)."""
+        if not approx and "profiles" in self.__dict__:
+            return (self.profiles.where(F.col("table_kind") == "aggregate")
+                    .select(*profile_ops.PROFILE_COLUMNS))
         out = None
         for kind, (_, dims) in FAMILIES.items():
             agg = self._with_table_id(self.merged(kind))
@@ -138,10 +142,12 @@ class Workspace:
         for kind, (_, dims) in FAMILIES.items():
             agg = self._with_table_id(self.merged(kind))
             prof = profile_ops.profile_columns(agg, "table_id", ["cnt", "site"] + list(dims))
-            parts.append(prof.join(profile_ops.table_totals(agg, "table_id", "cnt"), "table_id"))
+            parts.append(prof.join(profile_ops.table_totals(agg, "table_id", "cnt"), "table_id")
+                         .withColumn("table_kind", F.lit("aggregate")))
         flats = self.flat_rows
         prof = profile_ops.profile_columns(flats, "table_id", FLAT_COLUMNS)
-        parts.append(prof.join(profile_ops.table_totals(flats, "table_id", None), "table_id"))
+        parts.append(prof.join(profile_ops.table_totals(flats, "table_id", None), "table_id")
+                     .withColumn("table_kind", F.lit("flat")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
