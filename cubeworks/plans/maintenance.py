@@ -14,7 +14,7 @@ from cubeworks.functions import paths
 from cubeworks.operators import merge as merge_ops
 from cubeworks.operators.routing import route_objects
 from cubeworks.plans import metadata
-from cubeworks.plans.uploads import FAMILY_NAMES, read_aggregate
+from cubeworks.plans.uploads import FAMILY_NAMES, published_workspace, read_aggregate
 from cubeworks.plans.workspace import FAMILIES, Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
@@ -60,32 +60,49 @@ def objects_without_site(objects: DataFrame, target: DataFrame, study: str) -> D
 
 def retract_site_job(spark: SparkSession, base_dir: str, store: str, study: str,
                      target: DataFrame) -> str:
-    """Retract a site's cubes from a study and rewrite the affected aggregates.
-
-    Writes ``retracted/`` (the site's files), ``aggregates/`` (regenerated package
-    versions), ``dropped/`` (package versions only the site supplied) and
-    ``ledger_deltas/`` (a ``deleted`` delta per dropped key).
+    """Retract a site's cubes from a study, starting from the published store.
+
+    Writes to ``store``: ``plan/``, ``retracted/`` (the site's cube files, marked, not
+    deleted), ``aggregates/`` (the study's aggregates after removal: published package
+    versions the site never fed are kept as they are, planned ones are regenerated from
+    the remaining files, deleted ones are gone), ``catalog/`` (without the deleted
+    aggregates, with new totals for the regenerated ones) and ``ledger_deltas/`` (a
+    ``deleted`` delta per deleted key).
     """
-    full = Workspace(spark, base_dir)
+    current = published_workspace(spark, base_dir)
     plan = spark.read.parquet(sink.write_table(
-        plan_retraction(full.contributions, target, study), f"{store}/plan"))
-    kept_objects = objects_without_site(full.objects, target, study)
-    retracted = full.objects.join(kept_objects.select("file_id"), "file_id", "left_anti")
+        plan_retraction(current.contributions, target, study), f"{store}/plan"))
+    keys = ["study", "package", "version"]
+    kept_objects = objects_without_site(current.objects, target, study)
+    retracted = current.objects.join(kept_objects.select("file_id"), "file_id", "left_anti")
     sink.write_table(retracted.select("file_id", "path").withColumn("state", F.lit("retracted")),
                      f"{store}/retracted")
     rest = Workspace(spark, base_dir, kept_objects)
+    regenerate = plan.where(F.col("action") == "regenerate")
+    totals = None
     for kind, family in FAMILY_NAMES.items():
         _, dims = FAMILIES[kind]
+        kept = (current.merged(kind).where(F.col("study") == study)
+                .join(plan, keys, "left_anti"))
         regenerated = (rest.merged(kind).where(F.col("study") == study)
-                       .join(plan.where(F.col("action") == "regenerate"),
-                             ["study", "package", "version"], "left_semi"))
-        sink.write_aggregate(merge_ops.with_level(regenerated, dims),
-                             f"{store}/aggregates/{family}")
-    dropped = plan.where(F.col("action") == "delete")
-    sink.write_table(dropped, f"{store}/dropped")
-    mine = (full.contributions.join(F.broadcast(target), "site", "left_semi")
+                       .join(regenerate, keys, "left_semi"))
+        after = kept.unionByName(regenerated)
+        sink.write_aggregate(merge_ops.with_level(after, dims), f"{store}/aggregates/{family}")
+        t = regenerated.groupBy(*keys).agg(F.max("cnt").cast("long").alias("new_total"))
+        totals = t if totals is None else totals.unionByName(t)
+    planned_ids = plan.select(paths.aggregate_id(F.col("study"), F.col("package"),
+                                                 F.col("version")).alias("id"), "action")
+    new_totals = totals.select(paths.aggregate_id(F.col("study"), F.col("package"),
+                                                  F.col("version")).alias("id"), "new_total")
+    catalog = (current.catalog.join(planned_ids, "id", "left")
+               .where(F.col("action").isNull() | (F.col("action") == "regenerate"))
+               .join(new_totals, "id", "left")
+               .withColumn("total", F.coalesce("new_total", "total"))
+               .drop("action", "new_total"))
+    sink.write_table(catalog, f"{store}/catalog")
+    mine = (current.contributions.join(F.broadcast(target), "site", "left_semi")
             .select("study", "package", "version", "site", "uploaded_at"))
-    deltas = dropped.join(mine, ["study", "package", "version"])
+    deltas = plan.where(F.col("action") == "delete").join(mine, keys)
     sink.write_table(deltas.select("site", "study", "package", "version",
                                    F.lit("deleted").alias("field"),
                                    F.col("uploaded_at").alias("value")),
@@ -97,14 +114,12 @@ def retract_site(spark: SparkSession, base_dir: str, study: str = "core",
                  site: str | None = None) -> DataFrame:
     """Encounter aggregates of ``study`` after removing the site's cube files.
 
-    Runs the retraction job (written to a new folder of the work store) and returns
-    the study's aggregates as a merge without that site's files computes them.
+    Runs the retraction job into a new folder of the work store and reads back its
+    aggregates: the same rows a merge computes when the site never uploaded.
     """
     target = _target(spark, base_dir, site)
-    retract_site_job(spark, base_dir, new_run_dir(spark, "retract"), study, target)
-    kept = objects_without_site(Workspace(spark, base_dir).objects, target, study)
-    return (Workspace(spark, base_dir, kept).encounter_aggregate
-            .where(F.col("study") == study).select(*AGGREGATE_COLUMNS))
+    store = retract_site_job(spark, base_dir, new_run_dir(spark, "retract"), study, target)
+    return read_aggregate(spark, store, "cube").select(*AGGREGATE_COLUMNS)
 
 
 def drop_aggregates(spark: SparkSession, base_dir: str, study: str = "resp_watch",

@@ -27,11 +27,13 @@ def write_aggregate(aggregate: DataFrame, path: str,
                     identity: Sequence[str] = ("study", "package", "version")) -> str:
     """Write merged aggregates, one partition per package version, rows grouped by level.
 
-    Rows are clustered by ``_level`` inside each file so a chart's level filter skips
-    row groups through Parquet statistics.
+    No extra shuffle: each task keeps the aggregation's hash partitioning (spread over
+    every cell key, so a large package version or level is split over many tasks) and
+    sorts its rows by package version and ``_level``. The sort is also the order the
+    partitioned writer needs, and it clusters ``_level`` inside each file so a chart's
+    level filter skips row groups through Parquet statistics.
     """
-    ordered = (aggregate.repartition(*identity, "_level")
-               .sortWithinPartitions(*identity, "_level"))
+    ordered = aggregate.sortWithinPartitions(*identity, "_level")
     return write_table(ordered, path, identity)
 
 
