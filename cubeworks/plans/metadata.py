@@ -111,16 +111,26 @@ def latest_study_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_ops.latest_study_version(ws.resolved_manifests.select("study", "version"))
 
 
-def find_packages(spark: SparkSession, base_dir: str, name: str = "count_encounter") -> DataFrame:
-    """Catalog rows whose package name equals ``name`` exactly."""
-    return build_package_catalog(spark, base_dir).where(F.col("name") == F.lit(name))
+def find_packages(spark: SparkSession, base_dir: str, name: str | None = "count_encounter",
+                  package_id: str | None = None) -> DataFrame:
+    """Catalog rows whose package name (or id) equals the parameter exactly; with
+    neither, the whole package list."""
+    catalog = build_package_catalog(spark, base_dir)
+    if package_id is not None:
+        return catalog.where(F.col("id") == F.lit(package_id))
+    if name is not None:
+        return catalog.where(F.col("name") == F.lit(name))
+    return catalog
 
 
 def find_studies(spark: SparkSession, base_dir: str, study: str = "core",
-                 version: str = "@latest") -> DataFrame:
-    """A study's table list at a version; ``@latest`` resolves numerically."""
+                 version: str = "@latest", table: str | None = None) -> DataFrame:
+    """A study's table list at a version (``@latest`` resolves numerically), or one
+    table of it."""
     ws = published_workspace(spark, base_dir)
     tables = ws.study_catalog.where(F.col("study") == F.lit(study))
+    if table is not None:
+        tables = tables.where(F.col("table_name") == F.lit(table))
     if version != "@latest":
         return tables.where(F.col("version") == F.lit(version))
     latest = catalog_ops.latest_study_version(ws.resolved_manifests.select("study", "version"))
