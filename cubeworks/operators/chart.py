@@ -73,8 +73,13 @@ class ChartSpec:
             if c == measure or c not in allowed:
                 raise ValueError(f"cannot filter on {c!r}")
 
-    def level(self, dims: Sequence[str]) -> tuple[Column, list[int]]:
-        """The slice condition and the ``_level`` masks it admits."""
+    def level(self, dims: Sequence[str], use_level: bool = False) -> tuple[Column, list[int]]:
+        """The slice condition and the ``_level`` masks it admits.
+
+        With ``use_level`` the condition is written on the stored ``_level`` bitmask
+        alone (it encodes which dimensions are present), so the scan reads only the
+        columns the chart shows or filters.
+        """
         present = {self.column}
         if self.stratifier and self.stratifier != SITE:
             present.add(self.stratifier)
@@ -90,14 +95,16 @@ class ChartSpec:
             else:
                 present.add(c)
         cond = F.col(SITE).isNotNull() if self.stratifier == SITE else F.col(SITE).isNull()
-        for d in dims:
-            if d in free:
-                continue
-            cond = cond & (F.col(d).isNotNull() if d in present else F.col(d).isNull())
         base = sum(1 << i for i, d in enumerate(dims) if d in present)
         free_bits = [1 << dims.index(c) for c in free]
         masks = sorted({base + sum(b for b, on in zip(free_bits, pick) if on)
                         for pick in product([False, True], repeat=len(free_bits))})
+        if use_level:
+            return cond & F.col("_level").isin(masks), masks
+        for d in dims:
+            if d in free:
+                continue
+            cond = cond & (F.col(d).isNotNull() if d in present else F.col(d).isNull())
         return cond, masks
 
 
@@ -130,9 +137,7 @@ def chart_variants(aggregate: DataFrame, variants: Mapping[str, ChartSpec],
     aggregate_needed = False
     for name, spec in specs:
         spec.check(dims, measure)
-        cond, masks = spec.level(dims)
-        if use_level:
-            cond = cond & F.col("_level").isin(masks)
+        cond, masks = spec.level(dims, use_level)
         all_masks.update(masks)
         passing = cond & groups_column(spec.groups, dtypes, spec.column, sentinel)
         keep = cond if keep is None else (keep | cond)
