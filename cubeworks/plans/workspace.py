@@ -68,7 +68,10 @@ class Workspace:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return validation.validate_cubes(self.routed, self.batches, self.cell_file_ids)
+        """Verdict per uploaded cube file, checkpointed: one small row per file, read by
+        the quarantine, the contribution choice and the new-table check."""
+        return validation.validate_cubes(self.routed, self.batches,
+                                         self.cell_file_ids).checkpoint(eager=True)
 
     @cached_property
     def contributions(self) -> DataFrame:

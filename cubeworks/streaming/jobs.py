@@ -49,9 +49,14 @@ def _refresh_aggregates(spark: SparkSession, base_dir: str, store: str):
         received = (spark.read.schema(schema)
                     .parquet(f"{store}/received")
                     .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        keys = ["study", "package", "version"]
         touched = (route_objects(batch).where(F.col("kind").isin(*paths.CUBE_KINDS))
-                   .select("study", "package", "version").distinct())
-        ws = Workspace(spark, base_dir, received)
+                   .select(*keys).distinct())
+        # Validation and the choice of contributions are per package version, so the
+        # refresh only needs the objects of the package versions this batch touched.
+        relevant = (route_objects(received).join(touched, keys, "left_semi")
+                    .select(*received.columns))
+        ws = Workspace(spark, base_dir, relevant)
         invalid = (ws.validated.where(~F.col("valid"))
                    .join(touched, ["study", "package", "version"], "left_semi"))
         sink.write_table(invalid.withColumn("batch_id", F.lit(batch_id)),
@@ -61,6 +66,15 @@ def _refresh_aggregates(spark: SparkSession, base_dir: str, store: str):
             fresh = ws.merged(kind).join(touched, ["study", "package", "version"], "left_semi")
             # Dynamic partition overwrite replaces exactly the touched package versions.
             sink.write_aggregate(merge_ops.with_level(fresh, dims), f"{store}/aggregates/{family}")
+        # Which touched package versions still have a contribution: one that lost its
+        # last valid file has nothing to overwrite its partition with, so readers use
+        # this log to leave it out.
+        live = (touched.join(ws.contributions.select("study", "package", "version").distinct()
+                             .withColumn("live", F.lit(True)), ["study", "package", "version"], "left")
+                .select("study", "package", "version",
+                        F.coalesce("live", F.lit(False)).alias("live"),
+                        F.lit(batch_id).alias("batch_id")))
+        sink.write_table(live, f"{store}/refresh_log", ["batch_id"])
     return refresh
 
 
@@ -80,7 +94,13 @@ def start_merge_stream(spark: SparkSession, objects: DataFrame, base_dir: str, s
 
 def merged_encounters(spark: SparkSession, store: str) -> DataFrame:
     """Current encounter aggregates written by the merge stream."""
-    return read_aggregate(spark, store, "cube").drop("_level")
+    log = spark.read.schema("study string, package string, version string, live boolean, "
+                            "batch_id long").parquet(f"{store}/refresh_log")
+    live = (log.groupBy("study", "package", "version")
+            .agg(F.max_by("live", "batch_id").alias("live")).where("live"))
+    return (read_aggregate(spark, store, "cube").drop("_level")
+            .join(live.select("study", "package", "version"), ["study", "package", "version"],
+                  "left_semi"))
 
 
 # -- ledger ----------------------------------------------------------------------------
