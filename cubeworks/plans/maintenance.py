@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeworks.functions import paths
+from cubeworks.operators import ledger
 from cubeworks.operators import merge as merge_ops
+from cubeworks.operators.catalog import CATALOG_COLUMNS
 from cubeworks.operators.routing import route_objects
 from cubeworks.plans import metadata
 from cubeworks.plans.uploads import FAMILY_NAMES, published_workspace, read_aggregate
@@ -20,6 +22,8 @@ from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
 from cubeworks.sources.tables import ENCOUNTER_DIMS
 
+PERIOD_COLUMNS = ["site", "study", "version", "earliest_date", "latest_date", "last_data_update"]
+
 AGGREGATE_COLUMNS = ["study", "package", "version", "site", "cnt"] + ENCOUNTER_DIMS
 
 
@@ -123,23 +127,42 @@ def retract_site(spark: SparkSession, base_dir: str, study: str = "core",
 
 
 def drop_aggregates(spark: SparkSession, base_dir: str, study: str = "resp_watch",
-                    version: str = "099") -> DataFrame:
-    """The package catalog without the study's aggregates of one version."""
-    catalog = metadata.build_package_catalog(spark, base_dir)
+                    version: str = "099", store: str | None = None) -> DataFrame:
+    """Drop a study's aggregates of one version and return the package catalog left.
+
+    Writes ``dropped/`` (the dropped table ids) and ``catalog/`` (the catalog without
+    them) to ``store`` (a new folder of the work store by default); the published
+    tables themselves are left in place. Versions compare as exact text.
+    """
+    catalog = published_workspace(spark, base_dir).catalog.select(*CATALOG_COLUMNS)
     dropped = (F.col("site").isNull() & (F.col("study") == F.lit(study))
                & (F.col("version") == F.lit(version)))
-    return catalog.where(~dropped)
+    store = store or new_run_dir(spark, "drop")
+    sink.write_table(catalog.where(dropped).select("id"), f"{store}/dropped")
+    sink.write_table(catalog.where(~dropped), f"{store}/catalog")
+    return spark.read.parquet(f"{store}/catalog")
 
 
 def retract_periods(spark: SparkSession, base_dir: str, study: str = "core",
-                    site: str | None = None) -> DataFrame:
-    """Study periods without the site's periods for ``study``."""
-    periods = metadata.refresh_study_periods(spark, base_dir)
+                    site: str | None = None, store: str | None = None) -> DataFrame:
+    """Remove a site's study periods and metadata files for ``study``; return the rest.
+
+    Writes ``retracted_meta/`` (the site's metadata files of the study, marked) and
+    ``periods/`` (the periods left) to ``store``.
+    """
+    ws = Workspace(spark, base_dir)
     target = _target(spark, base_dir, site)
+    periods = ledger.study_periods(ws.routed, ws.tables.period_rows).select(*PERIOD_COLUMNS)
+    store = store or new_run_dir(spark, "retract-periods")
+    meta = (ws.routed.where((F.col("kind") == "meta") & (F.col("study") == F.lit(study)))
+            .join(F.broadcast(target), "site", "left_semi")
+            .select("file_id", "path", F.lit("retracted").alias("state")))
+    sink.write_table(meta, f"{store}/retracted_meta")
     others = periods.where(F.col("study") != F.lit(study))
     same_study = periods.where(F.col("study") == F.lit(study)).join(
         F.broadcast(target), "site", "left_anti")
-    return others.unionByName(same_study)
+    sink.write_table(others.unionByName(same_study), f"{store}/periods")
+    return spark.read.parquet(f"{store}/periods")
 
 
 def reprocess_site(spark: SparkSession, base_dir: str, site: str | None = None,

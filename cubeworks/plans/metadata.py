@@ -36,17 +36,40 @@ def upload_status(spark: SparkSession, base_dir: str, site: str | None = None,
                                 study=study, package=package, version=version)
 
 
-def refresh_study_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+def study_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's study period per study version from its newest metadata file."""
     ws = Workspace(spark, base_dir)
     return ledger.study_periods(ws.routed, ws.tables.period_rows).select(*PERIOD_COLUMNS)
 
 
+def period_updates(periods: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Keys whose period is new or changed since ``previous`` (all keys when none)."""
+    if previous is None:
+        return periods
+    return periods.join(previous.select(*PERIOD_COLUMNS), PERIOD_COLUMNS, "left_anti")
+
+
+def refresh_study_periods(spark: SparkSession, base_dir: str, store: str | None = None,
+                          previous: str | None = None) -> DataFrame:
+    """Rewrite the periods table and emit one update per new or changed key.
+
+    Writes ``periods/`` and ``period_updates/`` to ``store`` (a new folder of the work
+    store by default), comparing with the periods table at ``previous`` when given,
+    and returns the written periods.
+    """
+    store = store or new_run_dir(spark, "periods")
+    periods = spark.read.parquet(sink.write_table(study_periods(spark, base_dir),
+                                                  f"{store}/periods"))
+    before = spark.read.parquet(previous) if previous else None
+    sink.write_table(period_updates(periods, before), f"{store}/period_updates")
+    return periods
+
+
 def find_periods(spark: SparkSession, base_dir: str, site: str | None = None,
                  study: str | None = None) -> DataFrame:
     """Study periods of one site (default: the earliest uploader)."""
     lookup = None if site is not None else first_uploader(spark, base_dir)
-    return ledger.by_key_prefix(refresh_study_periods(spark, base_dir), lookup, site=site,
+    return ledger.by_key_prefix(study_periods(spark, base_dir), lookup, site=site,
                                 study=study)
 
 

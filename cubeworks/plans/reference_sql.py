@@ -483,6 +483,17 @@ RETRACTED_SITE_SQL = ("WITH " + _RETRACTED_PREFIX
                                                      _ROUTED_CTE_TEMPLATE.format(objects="kept"))
                       + "\nSELECT * FROM merged WHERE study = 'core'\n")
 
+# The site a lookup defaults to: the site of the earliest upload batch.
+_FIRST_UPLOADER = "(SELECT site FROM upload_batches ORDER BY uploaded_at, upload_id LIMIT 1)"
+
+FIRST_UPLOADER_STATUS_SQL = (f"SELECT * FROM ({UPLOAD_LEDGER_SQL}) WHERE site = "
+                             f"{_FIRST_UPLOADER}")
+FIRST_UPLOADER_PERIODS_SQL = (f"SELECT * FROM ({STUDY_PERIODS_SQL}) WHERE site = "
+                              f"{_FIRST_UPLOADER}")
+PERIODS_WITHOUT_FIRST_UPLOADER_SQL = (
+    f"SELECT * FROM ({STUDY_PERIODS_SQL}) "
+    f"WHERE NOT (study = 'core' AND site = {_FIRST_UPLOADER})")
+
 # Query name -> SQL restating its result.
 BY_QUERY = {
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,
@@ -530,4 +541,7 @@ BY_QUERY = {
     "stream_dedup_deltas": DISTINCT_DELTAS_SQL,
     "retract_site": RETRACTED_SITE_SQL,
     "upload_quarantine": QUARANTINED_UPLOADS_SQL,
+    "upload_status": FIRST_UPLOADER_STATUS_SQL,
+    "find_periods": FIRST_UPLOADER_PERIODS_SQL,
+    "retract_periods": PERIODS_WITHOUT_FIRST_UPLOADER_SQL,
 }

@@ -114,6 +114,10 @@ def publish_uploads(ws: Workspace, store: str) -> str:
     catalog = spark.read.parquet(sink.write_table(ws.catalog, f"{store}/catalog"))
     sink.write_nested_json(catalog, f"{store}/catalog_json", "study", ["id"],
                            ["name", "version", "site", "type", "total"])
+    ws.pin(catalog=catalog)
+    studies = spark.read.parquet(sink.write_table(ws.study_catalog, f"{store}/study_catalog"))
+    sink.write_nested_json(studies, f"{store}/study_catalog_json", "study",
+                           ["version", "stage", "table_name"], ["description", "total"])
     return store
 
 
@@ -143,7 +147,8 @@ def published_workspace(spark: SparkSession, base_dir: str) -> Workspace:
            contributions=spark.read.parquet(f"{store}/contributions"),
            flat_rows=read_flat_rows(spark, store),
            profiles=spark.read.parquet(f"{store}/profiles"),
-           catalog=spark.read.parquet(f"{store}/catalog"))
+           catalog=spark.read.parquet(f"{store}/catalog"),
+           study_catalog=spark.read.parquet(f"{store}/study_catalog"))
     for kind in FAMILY_NAMES:
         ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
     return ws

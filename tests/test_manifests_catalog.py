@@ -126,3 +126,23 @@ def test_ledger_documents_round_trip(spark, small_dir):
                tuple(r[f] is not None for f in metadata.ledger.LEDGER_FIELDS))
               for r in metadata.fold_upload_ledger(spark, small_dir).collect()}
     assert rebuilt == folded
+
+
+def test_period_updates_only_changed_keys(spark, small_dir, scratch):
+    from cubeworks.plans import metadata
+    first = metadata.refresh_study_periods(spark, small_dir, store=f"{scratch}/a")
+    assert spark.read.parquet(f"{scratch}/a/period_updates").count() == first.count()
+    again = metadata.refresh_study_periods(spark, small_dir, store=f"{scratch}/b",
+                                           previous=f"{scratch}/a/periods")
+    assert again.count() == first.count()
+    assert spark.read.parquet(f"{scratch}/b/period_updates").count() == 0
+
+
+def test_drop_and_retract_write_their_tables(spark, small_dir, scratch):
+    from cubeworks.plans import maintenance
+    left = maintenance.drop_aggregates(spark, small_dir, store=f"{scratch}/d")
+    dropped = {r.id for r in spark.read.parquet(f"{scratch}/d/dropped").collect()}
+    assert all(i.startswith("resp_watch__") and i.endswith("__099") for i in dropped)
+    assert not dropped & {r.id for r in left.collect()}
+    rest = maintenance.retract_periods(spark, small_dir, store=f"{scratch}/p")
+    assert rest.count() == spark.read.parquet(f"{scratch}/p/periods").count()
