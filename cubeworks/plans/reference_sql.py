@@ -483,6 +483,110 @@ RETRACTED_SITE_SQL = ("WITH " + _RETRACTED_PREFIX
                                                      _ROUTED_CTE_TEMPLATE.format(objects="kept"))
                       + "\nSELECT * FROM merged WHERE study = 'core'\n")
 
+# Column profiles: every column of every aggregate (and current flat table) unpivoted to
+# text, counted distinct; the logical type follows from the column's name and type.
+_PROFILE_CTE = f"""
+{_ENCOUNTER_MERGE_CTE},
+dx_rows AS (
+  SELECT c.study, c.package, c.version, c.site, d.cnt, d.code, d.code_display,
+         d.onset_year, d.gender
+  FROM diagnosis_cells d JOIN contributions c ON d.file_id = c.file_id
+  WHERE c.kind = 'annotated_cube'
+),
+merged_dx AS (
+  SELECT study, package, version, site, sum(cnt) AS cnt, code, code_display, onset_year, gender
+  FROM dx_rows
+  GROUP BY GROUPING SETS ((study, package, version, site, code, code_display, onset_year, gender),
+                          (study, package, version, code, code_display, onset_year, gender))
+),
+enc_long AS (
+  SELECT study || '__' || package || '__' || version AS table_id, c.* FROM merged,
+  LATERAL (VALUES ('cnt', 'integer', NULL), ('site', 'string', site),
+                  ('gender', 'string', gender), ('age', 'integer', CAST(age AS VARCHAR)),
+                  ('race', 'string', race), ('visit_month', 'month', visit_month),
+                  ('enc_class', 'string', enc_class),
+                  ('inpatient', 'boolean', CAST(inpatient AS VARCHAR))) c("column", type, value)
+),
+dx_long AS (
+  SELECT study || '__' || package || '__' || version AS table_id, c.* FROM merged_dx,
+  LATERAL (VALUES ('cnt', 'integer', NULL), ('site', 'string', site),
+                  ('code', 'string', code), ('code_display', 'string', code_display),
+                  ('onset_year', 'year', onset_year), ('gender', 'string', gender))
+          c("column", type, value)
+),
+aggregate_profiles AS (
+  SELECT table_id, "column", type,
+         CASE WHEN starts_with("column", 'cnt') THEN NULL
+              ELSE CAST(count(DISTINCT value) AS BIGINT) END AS distinct_values_count
+  FROM (SELECT * FROM enc_long UNION ALL SELECT * FROM dx_long)
+  GROUP BY table_id, "column", type
+),
+aggregate_totals AS (
+  SELECT study || '__' || package || '__' || version AS table_id,
+         study, package, version, CAST(max(cnt) AS BIGINT) AS total
+  FROM (SELECT study, package, version, cnt FROM merged
+        UNION ALL SELECT study, package, version, cnt FROM merged_dx)
+  GROUP BY study, package, version
+),
+flat_files AS (
+  SELECT r.study, r.package, r.site, r.version, r.file_id, b.uploaded_at
+  FROM routed_kind r JOIN upload_batches b ON r.upload_id = b.upload_id
+  WHERE r.kind = 'flat' AND r."columns" IS NOT NULL
+),
+flat_current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY study, package, site, version
+                                 ORDER BY uploaded_at DESC, file_id DESC) AS rn
+    FROM flat_files) WHERE rn = 1
+),
+flat_data AS (
+  SELECT c.study || '__' || c.package || '__' || c.site || '__' || c.version AS table_id,
+         c.study, c.package, c.site, c.version, f.*
+  FROM flat_rows f JOIN flat_current c ON f.file_id = c.file_id
+),
+flat_long AS (
+  SELECT table_id, c.* FROM flat_data,
+  LATERAL (VALUES ('resource', 'string', resource), ('subgroup', 'string', subgroup),
+                  ('numerator', 'integer', CAST(numerator AS VARCHAR)),
+                  ('denominator', 'integer', CAST(denominator AS VARCHAR)),
+                  ('percentage', 'float', CAST(percentage AS VARCHAR))) c("column", type, value)
+),
+flat_profiles AS (
+  SELECT table_id, "column", type, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values_count
+  FROM flat_long GROUP BY table_id, "column", type
+),
+flat_totals AS (
+  SELECT table_id, study, package, site, version, CAST(count(*) AS BIGINT) AS total
+  FROM flat_data GROUP BY table_id, study, package, site, version
+),
+package_catalog AS (
+  SELECT table_id AS id, study, package AS name, version, CAST(NULL AS VARCHAR) AS site,
+         CAST(NULL AS VARCHAR) AS type, total FROM aggregate_totals
+  UNION ALL
+  SELECT table_id AS id, study, package || '__' || site AS name, version, site,
+         'flat' AS type, total FROM flat_totals
+)"""
+
+AGGREGATE_PROFILES_SQL = f"WITH {_PROFILE_CTE}\nSELECT * FROM aggregate_profiles\n"
+
+ALL_PROFILES_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT p.table_id, p."column", p.type, p.distinct_values_count, t.total
+FROM aggregate_profiles p JOIN aggregate_totals t USING (table_id)
+UNION ALL
+SELECT p.table_id, p."column", p.type, p.distinct_values_count, t.total
+FROM flat_profiles p JOIN flat_totals t USING (table_id)
+"""
+
+PACKAGE_CATALOG_SQL = f"WITH {_PROFILE_CTE}\nSELECT * FROM package_catalog\n"
+
+PACKAGES_NAMED_SQL = (f"WITH {_PROFILE_CTE}\n"
+                      "SELECT * FROM package_catalog WHERE name = 'count_encounter'\n")
+
+CATALOG_WITHOUT_DROPPED_SQL = (
+    f"WITH {_PROFILE_CTE}\nSELECT * FROM package_catalog\n"
+    "WHERE NOT (site IS NULL AND study = 'resp_watch' AND version = '099')\n")
+
 # The site a lookup defaults to: the site of the earliest upload batch.
 _FIRST_UPLOADER = "(SELECT site FROM upload_batches ORDER BY uploaded_at, upload_id LIMIT 1)"
 
@@ -544,4 +648,9 @@ BY_QUERY = {
     "upload_status": FIRST_UPLOADER_STATUS_SQL,
     "find_periods": FIRST_UPLOADER_PERIODS_SQL,
     "retract_periods": PERIODS_WITHOUT_FIRST_UPLOADER_SQL,
+    "profile_aggregate_columns": AGGREGATE_PROFILES_SQL,
+    "rebuild_profiles": ALL_PROFILES_SQL,
+    "build_package_catalog": PACKAGE_CATALOG_SQL,
+    "find_packages": PACKAGES_NAMED_SQL,
+    "drop_aggregates": CATALOG_WITHOUT_DROPPED_SQL,
 }
