@@ -587,6 +587,15 @@ CATALOG_WITHOUT_DROPPED_SQL = (
     f"WITH {_PROFILE_CTE}\nSELECT * FROM package_catalog\n"
     "WHERE NOT (site IS NULL AND study = 'resp_watch' AND version = '099')\n")
 
+CHART_DX_DISPLAY_SQL = f"""
+WITH {_PROFILE_CTE}
+SELECT code AS value, CAST(sum(cnt) AS BIGINT) AS cnt FROM merged_dx
+WHERE study = 'core' AND package = 'count_dx' AND version = '003' AND site IS NULL
+  AND code IS NOT NULL AND code_display IS NOT NULL AND onset_year IS NULL AND gender IS NULL
+  AND regexp_matches(code_display, '(?i)ÜBERLASTUNG')
+GROUP BY code
+"""
+
 # The site a lookup defaults to: the site of the earliest upload batch.
 _FIRST_UPLOADER = "(SELECT site FROM upload_batches ORDER BY uploaded_at, upload_id LIMIT 1)"
 
@@ -648,6 +657,7 @@ BY_QUERY = {
     "upload_status": FIRST_UPLOADER_STATUS_SQL,
     "find_periods": FIRST_UPLOADER_PERIODS_SQL,
     "retract_periods": PERIODS_WITHOUT_FIRST_UPLOADER_SQL,
+    "chart_dx_display": CHART_DX_DISPLAY_SQL,
     "profile_aggregate_columns": AGGREGATE_PROFILES_SQL,
     "rebuild_profiles": ALL_PROFILES_SQL,
     "build_package_catalog": PACKAGE_CATALOG_SQL,

@@ -146,3 +146,27 @@ def test_drop_and_retract_write_their_tables(spark, small_dir, scratch):
     assert not dropped & {r.id for r in left.collect()}
     rest = maintenance.retract_periods(spark, small_dir, store=f"{scratch}/p")
     assert rest.count() == spark.read.parquet(f"{scratch}/p/periods").count()
+
+
+def test_decoded_manifests_match_direct_parse(spark, small_dir):
+    import tomllib
+
+    from cubeworks.plans import metadata
+    from cubeworks.sources.tables import read_table
+    texts = {r.file_id: r.toml for r in read_table(spark, small_dir, "manifest_files").collect()}
+    for row in metadata.decode_manifests(spark, small_dir).collect():
+        try:
+            doc = tomllib.loads(texts[row.file_id])
+        except tomllib.TOMLDecodeError:
+            assert row.parse_ok is False
+            continue
+        assert row.parse_ok and row.study_prefix == doc.get("study_prefix")
+        stages = doc.get("stages", {})
+        assert row.stage_names == sorted(stages)
+        names = set()
+        for actions in stages.values():
+            for action in actions:
+                for t in action.get("tables", []):
+                    names.add(t if isinstance(t, str) else t["name"])
+        assert row.table_names == sorted(names)
+        assert row.dict_names == [e["name"] for e in doc.get("data_dictionary", [])]
