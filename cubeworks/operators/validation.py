@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from cubeworks.functions import paths
 
-VALIDATION_COLUMNS = ["file_id", "study", "package", "site", "version", "uploaded_at",
-                      "valid", "reason"]
-
 
 def cell_file_ids(*cell_tables: DataFrame) -> DataFrame:
     """Distinct file ids that have at least one row in any of the cell tables.
@@ -81,12 +78,3 @@ def select_contributions(validated: DataFrame) -> DataFrame:
             .agg(newest.alias("pick"))
             .select("study", "package", "version", "site", "pick.file_id",
                     "pick.uploaded_at", "pick.kind"))
-
-
-def invalid_ledger_deltas(validated: DataFrame, at) -> DataFrame:
-    """A ``last_error`` status delta for each invalid file, stamped with ``at``."""
-    return (validated.where(~F.col("valid"))
-            .select("site", "study", "package", "version",
-                    F.lit("last_error").alias("field"),
-                    F.lit(at).cast("timestamp").alias("value"),
-                    "file_id", "reason"))

@@ -32,8 +32,6 @@ from cubeworks.sinks import tables as sink
 from cubeworks.sources.tables import SCHEMAS
 
 FAMILY_NAMES = {"cube": "encounter", "annotated_cube": "diagnosis"}
-LEDGER_DELTA_SCHEMA = "site string, study string, package string, version string, " \
-                      "field string, value timestamp"
 
 
 def aggregate_schema(kind: str) -> T.StructType:

@@ -51,6 +51,14 @@ def list_objects(spark: SparkSession, root: str, pattern: str | None = None) ->
         "size_bytes", "modified")
 
 
+def read_texts(spark: SparkSession, root: str, pattern: str = "*.toml") -> DataFrame:
+    """Whole files under ``root`` matching ``pattern`` as ``path, text`` (one row per file),
+    for example manifests to decode with ``sources.manifests``."""
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).text(root, wholetext=True))
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+
+
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()

@@ -153,13 +153,6 @@ def start_dedup_stream(deltas: DataFrame, out_path: str, checkpoint: str,
 
 
 # -- completeness ----------------------------------------------------------------------
-EVENT_SCHEMA = T.StructType([
-    T.StructField("upload_id", T.StringType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("expected", T.ArrayType(T.StringType())),
-    T.StructField("path", T.StringType()),
-])
 SIGNAL_SCHEMA = "upload_id string, status string, at timestamp"
 STATE_SCHEMA = ("uploaded_ms long, expected array<string>, seen_paths array<string>, "
                 "seen_ms array<long>, resolved boolean")

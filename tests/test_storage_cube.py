@@ -62,3 +62,27 @@ def test_build_cube_levels_sentinel_and_suppression(spark):
     assert all(r.cnt >= 2 for r in suppressed)
     sets = build_cube(df, ["gender", "race"], grouping_sets=[["gender"], []]).collect()
     assert {(r.gender, r.race) for r in sets} == {("f", None), ("m", None), (None, None)}
+
+
+def test_read_texts_then_decode(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cubeworks.sources.manifests import decode
+    os.makedirs(os.path.join(scratch, "m"))
+    with open(os.path.join(scratch, "m", "manifest.toml"), "w") as fh:
+        fh.write('study_prefix = "st"\n\n[stages]\nnightly = [{type = "build", tables = ["st__a"]}]\n')
+    texts = storage.read_texts(spark, os.path.join(scratch, "m"))
+    decoded = decode(texts.select(F.lit(1).cast("long").alias("file_id"), F.col("text").alias("toml"))).first()
+    assert decoded.parse_ok and decoded.study_prefix == "st"
+    assert decoded.stages[0].tables[0].name == "st__a"
+
+
+def test_path_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from cubeworks.functions import paths
+    df = spark.createDataFrame([("core__count_dx.annotated_cube.parquet", "7"),
+                                ("manifest.toml", "1000"), ("x.y.z", "42")], "m string, v string")
+    got = df.select(paths.member_package(F.col("m")).alias("p"),
+                    paths.pad_version(F.col("v")).alias("v")).collect()
+    assert [(r.p, r.v) for r in got] == [("count_dx", "007"), ("manifest", "1000"), ("x", "042")]
