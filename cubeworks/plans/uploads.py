@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,32 +90,54 @@ def publish_aggregates(ws: Workspace, store: str) -> str:
     return store
 
 
+def _concurrently(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs (they share the cluster's
+    task slots; small jobs no longer wait for each other)."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
+
+
+def _write_family(ws: Workspace, store: str, kind: str) -> None:
+    _, dims = FAMILIES[kind]
+    sink.write_aggregate(merge_ops.with_level(ws.merged(kind), dims),
+                         f"{store}/aggregates/{FAMILY_NAMES[kind]}")
+
+
 def publish_uploads(ws: Workspace, store: str) -> str:
     """Run routing, validation, merge and publication over all stored objects."""
     spark = ws.spark
     routed = spark.read.parquet(sink.write_table(ws.routed, f"{store}/routed"))
-    sink.write_table(routing.routing_errors(routed), f"{store}/routing_errors")
     # Later steps read the written tables: that cuts the lineage and is what a retry sees.
     ws = Workspace(spark, ws.base_dir, ws.objects).pin(routed=routed)
     ws.pin(validated=spark.read.parquet(sink.write_table(ws.validated, f"{store}/validated")))
-    sink.write_table(ws.validated.where(~F.col("valid")), f"{store}/quarantine")
     ws.pin(contributions=spark.read.parquet(
         sink.write_table(ws.contributions, f"{store}/contributions")))
-    sink.write_table(upload_states(ws.validated, ws.contributions), f"{store}/upload_state")
-    publish_aggregates(ws, store)
+    _ = ws.contribution_rows
+    deltas = error_deltas(ws.validated).unionByName(aggregation_deltas(ws.contributions))
+    _concurrently(
+        lambda: sink.write_table(routing.routing_errors(routed), f"{store}/routing_errors"),
+        lambda: sink.write_table(ws.validated.where(~F.col("valid")), f"{store}/quarantine"),
+        lambda: sink.write_table(upload_states(ws.validated, ws.contributions),
+                                 f"{store}/upload_state"),
+        lambda: sink.write_table(deltas, f"{store}/ledger_deltas"),
+        lambda: publish_flat_tables(ws, store),
+        *[(lambda k=kind: _write_family(ws, store, k)) for kind in FAMILY_NAMES],
+    )
     for kind in FAMILY_NAMES:
         ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
-    deltas = error_deltas(ws.validated).unionByName(aggregation_deltas(ws.contributions))
-    sink.write_table(deltas, f"{store}/ledger_deltas")
-    publish_flat_tables(ws, store)
     ws.pin(flat_rows=read_flat_rows(spark, store))
     ws.pin(profiles=spark.read.parquet(sink.write_table(ws.profiles, f"{store}/profiles")))
     catalog = spark.read.parquet(sink.write_table(ws.catalog, f"{store}/catalog"))
-    sink.write_nested_json(catalog, f"{store}/catalog_json", "study", ["id"],
-                           ["name", "version", "site", "type", "total"])
     ws.pin(catalog=catalog)
-    studies = spark.read.parquet(sink.write_table(ws.study_catalog, f"{store}/study_catalog"))
-    sink.write_nested_json(studies, f"{store}/study_catalog_json", "study",
+    studies = ws.study_catalog
+    _concurrently(
+        lambda: sink.write_nested_json(catalog, f"{store}/catalog_json", "study", ["id"],
+                                       ["name", "version", "site", "type", "total"]),
+        lambda: sink.write_table(studies, f"{store}/study_catalog"),
+    )
+    sink.write_nested_json(spark.read.parquet(f"{store}/study_catalog"),
+                           f"{store}/study_catalog_json", "study",
                            ["version", "stage", "table_name"], ["description", "total"])
     return store
 
