@@ -16,7 +16,8 @@ from cubeworks.operators import merge as merge_ops
 from cubeworks.operators.catalog import CATALOG_COLUMNS
 from cubeworks.operators.routing import route_objects
 from cubeworks.plans import metadata
-from cubeworks.plans.uploads import FAMILY_NAMES, published_workspace, read_aggregate
+from cubeworks.plans.uploads import (FAMILY_NAMES, concurrently, published_workspace,
+                                     read_aggregate)
 from cubeworks.plans.workspace import FAMILIES, Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
@@ -79,19 +80,20 @@ def retract_site_job(spark: SparkSession, base_dir: str, store: str, study: str,
     keys = ["study", "package", "version"]
     kept_objects = objects_without_site(current.objects, target, study)
     retracted = current.objects.join(kept_objects.select("file_id"), "file_id", "left_anti")
-    sink.write_table(retracted.select("file_id", "path").withColumn("state", F.lit("retracted")),
-                     f"{store}/retracted")
     rest = Workspace(spark, base_dir, kept_objects)
+    _ = rest.contribution_rows
     regenerate = plan.where(F.col("action") == "regenerate")
     totals = None
+    writes = []
     for kind, family in FAMILY_NAMES.items():
         _, dims = FAMILIES[kind]
         kept = (current.merged(kind).where(F.col("study") == study)
                 .join(plan, keys, "left_anti"))
         regenerated = (rest.merged(kind).where(F.col("study") == study)
                        .join(regenerate, keys, "left_semi"))
-        after = kept.unionByName(regenerated)
-        sink.write_aggregate(merge_ops.with_level(after, dims), f"{store}/aggregates/{family}")
+        after = merge_ops.with_level(kept.unionByName(regenerated), dims)
+        writes.append(lambda df=after, f=family: sink.write_aggregate(
+            df, f"{store}/aggregates/{f}"))
         t = regenerated.groupBy(*keys).agg(F.max("cnt").cast("long").alias("new_total"))
         totals = t if totals is None else totals.unionByName(t)
     planned_ids = plan.select(paths.aggregate_id(F.col("study"), F.col("package"),
@@ -103,14 +105,18 @@ def retract_site_job(spark: SparkSession, base_dir: str, store: str, study: str,
                .join(new_totals, "id", "left")
                .withColumn("total", F.coalesce("new_total", "total"))
                .drop("action", "new_total"))
-    sink.write_table(catalog, f"{store}/catalog")
     mine = (current.contributions.join(F.broadcast(target), "site", "left_semi")
             .select("study", "package", "version", "site", "uploaded_at"))
-    deltas = plan.where(F.col("action") == "delete").join(mine, keys)
-    sink.write_table(deltas.select("site", "study", "package", "version",
-                                   F.lit("deleted").alias("field"),
-                                   F.col("uploaded_at").alias("value")),
-                     f"{store}/ledger_deltas")
+    deltas = (plan.where(F.col("action") == "delete").join(mine, keys)
+              .select("site", "study", "package", "version", F.lit("deleted").alias("field"),
+                      F.col("uploaded_at").alias("value")))
+    concurrently(
+        *writes,
+        lambda: sink.write_table(retracted.select("file_id", "path")
+                                 .withColumn("state", F.lit("retracted")), f"{store}/retracted"),
+        lambda: sink.write_table(catalog, f"{store}/catalog"),
+        lambda: sink.write_table(deltas, f"{store}/ledger_deltas"),
+    )
     return store
 
 

@@ -90,7 +90,7 @@ def publish_aggregates(ws: Workspace, store: str) -> str:
     return store
 
 
-def _concurrently(*steps) -> None:
+def concurrently(*steps) -> None:
     """Run independent write steps as concurrent Spark jobs (they share the cluster's
     task slots; small jobs no longer wait for each other)."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -115,7 +115,7 @@ def publish_uploads(ws: Workspace, store: str) -> str:
         sink.write_table(ws.contributions, f"{store}/contributions")))
     _ = ws.contribution_rows
     deltas = error_deltas(ws.validated).unionByName(aggregation_deltas(ws.contributions))
-    _concurrently(
+    concurrently(
         lambda: sink.write_table(routing.routing_errors(routed), f"{store}/routing_errors"),
         lambda: sink.write_table(ws.validated.where(~F.col("valid")), f"{store}/quarantine"),
         lambda: sink.write_table(upload_states(ws.validated, ws.contributions),
@@ -131,7 +131,7 @@ def publish_uploads(ws: Workspace, store: str) -> str:
     catalog = spark.read.parquet(sink.write_table(ws.catalog, f"{store}/catalog"))
     ws.pin(catalog=catalog)
     studies = ws.study_catalog
-    _concurrently(
+    concurrently(
         lambda: sink.write_nested_json(catalog, f"{store}/catalog_json", "study", ["id"],
                                        ["name", "version", "site", "type", "total"]),
         lambda: sink.write_table(studies, f"{store}/study_catalog"),
