@@ -51,6 +51,22 @@ def contributed_cells(cells: DataFrame, contributions: DataFrame, kind: str | No
     return cells.hint("shuffle_merge").join(chosen, "file_id", "inner")
 
 
+def union_sites(frames: Sequence[DataFrame], schema) -> DataFrame:
+    """Union per-site (or per-file) frames by column name into one schema.
+
+    Each frame is cast to the target types first; a frame missing a column is an error
+    rather than a silent NULL, because NULL in a cube means "rolled up".
+    """
+    out = None
+    for frame in frames:
+        missing = [f.name for f in schema.fields if f.name not in frame.columns]
+        if missing:
+            raise ValueError(f"frame lacks columns {missing}")
+        cast = frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        out = cast if out is None else out.unionByName(cast)
+    return out
+
+
 def merge_cubes(tagged: DataFrame, dims: Sequence[str], measure: str = "cnt",
                 keys: Sequence[str] = KEY_PREFIX) -> DataFrame:
     """Sum ``measure`` per package version, site (and all sites) and dimensions."""

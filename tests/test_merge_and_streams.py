@@ -134,3 +134,16 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch):
                             f"{scratch}/ck").awaitTermination()
     got = spark.read.schema(schema).parquet(f"{scratch}/out").collect()
     assert sorted(tuple(r) for r in got) == sorted({a, b, late, (2, t, *key, "last_upload", None)})
+
+
+def test_union_sites_casts_and_refuses_missing_columns(spark):
+    import pytest
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("cnt", T.LongType()), T.StructField("a", T.StringType())])
+    one = spark.createDataFrame([(1, "x")], "cnt int, a string")
+    two = spark.createDataFrame([("y", 2)], "a string, cnt long")
+    out = merge.union_sites([one, two], schema)
+    assert out.schema == schema
+    assert sorted(map(tuple, out.collect())) == [(1, "x"), (2, "y")]
+    with pytest.raises(ValueError):
+        merge.union_sites([spark.createDataFrame([(1,)], "cnt long")], schema)
