@@ -147,3 +147,27 @@ def test_union_sites_casts_and_refuses_missing_columns(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "x"), (2, "y")]
     with pytest.raises(ValueError):
         merge.union_sites([spark.createDataFrame([(1,)], "cnt long")], schema)
+
+
+def _broadcast_subtrees(plan: str):
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = len(line) - len(line.lstrip(" :+-"))
+            block = []
+            for nxt in lines[i + 1:]:
+                if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                    break
+                block.append(nxt)
+            yield "\n".join(block)
+
+
+def test_merge_never_broadcasts_the_cell_table(spark, data_root):
+    # Planned over the largest store: there the cell file is large enough that a plain
+    # join would broadcast it; only the small contributions table is computed.
+    import os
+    ws = Workspace(spark, os.path.join(data_root, "sf0.1"))
+    for kind, table in (("cube", "encounter_cells"), ("annotated_cube", "diagnosis_cells")):
+        plan = ws.merged(kind)._jdf.queryExecution().executedPlan().toString()
+        assert "Expand" in plan
+        assert all(table not in sub for sub in _broadcast_subtrees(plan))
