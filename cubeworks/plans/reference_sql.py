@@ -209,6 +209,18 @@ t AS (SELECT enc_class AS value, cnt AS total FROM m WHERE {_level(['enc_class']
 SELECT s.stratum, s.value, s.cnt, t.total FROM s LEFT JOIN t USING (value)
 """
 
+CHART_SERIES_SQL = f"""
+WITH {_ENCOUNTER_MERGE_CTE},
+s AS (SELECT race AS stratum, enc_class AS value, cnt FROM m
+      WHERE {_level(['enc_class', 'race'])}),
+t AS (SELECT enc_class AS value, cnt AS total FROM m WHERE {_level(['enc_class'])}),
+st AS (SELECT s.stratum, s.value, s.cnt, t.total FROM s LEFT JOIN t USING (value))
+SELECT stratum, list_sort(list({{'value': value, 'cnt': cnt}})) AS "rows",
+       (SELECT CAST(count(*) AS BIGINT) FROM st) AS row_count,
+       (SELECT CAST(sum(total) AS BIGINT) FROM (SELECT DISTINCT value, total FROM st)) AS total_count
+FROM st GROUP BY stratum
+"""
+
 CHART_BY_SITE_SQL = f"""
 WITH {_ENCOUNTER_MERGE_CTE}
 SELECT site AS stratum, gender AS value, cnt FROM m WHERE {_level(['gender'], True)}
@@ -620,6 +632,7 @@ BY_QUERY = {
     "chart_hidden_filter": CHART_HIDDEN_FILTER_SQL,
     "chart_stratified": CHART_STRATIFIED_SQL,
     "chart_totals": CHART_TOTALS_SQL,
+    "chart_series": CHART_SERIES_SQL,
     "chart_by_site": CHART_BY_SITE_SQL,
     "chart_or_groups": CHART_OR_GROUPS_SQL,
     "chart_mixed_levels": CHART_MIXED_LEVELS_SQL,
