@@ -608,6 +608,23 @@ WHERE study = 'core' AND package = 'count_dx' AND version = '003' AND site IS NU
 GROUP BY code
 """
 
+STUDY_BUNDLE_SQL = f"""
+WITH {_PROFILE_CTE},
+core_rows AS (
+  SELECT study, package, version FROM merged WHERE study = 'core'
+  UNION ALL SELECT study, package, version FROM merged_dx WHERE study = 'core'
+),
+top_version AS (
+  SELECT version FROM (SELECT DISTINCT version FROM core_rows)
+  WHERE regexp_full_match(version, '[0-9]+')
+  ORDER BY length(ltrim(version, '0')) DESC, ltrim(version, '0') DESC, length(version) DESC
+  LIMIT 1
+)
+SELECT study || '__' || package || '__' || version AS table_id, CAST(count(*) AS BIGINT) AS n_rows
+FROM core_rows WHERE version = (SELECT version FROM top_version)
+GROUP BY study, package, version
+"""
+
 # The site a lookup defaults to: the site of the earliest upload batch.
 _FIRST_UPLOADER = "(SELECT site FROM upload_batches ORDER BY uploaded_at, upload_id LIMIT 1)"
 
@@ -633,6 +650,7 @@ BY_QUERY = {
     "chart_stratified": CHART_STRATIFIED_SQL,
     "chart_totals": CHART_TOTALS_SQL,
     "chart_series": CHART_SERIES_SQL,
+    "export_study_bundle": STUDY_BUNDLE_SQL,
     "chart_by_site": CHART_BY_SITE_SQL,
     "chart_or_groups": CHART_OR_GROUPS_SQL,
     "chart_mixed_levels": CHART_MIXED_LEVELS_SQL,
