@@ -636,6 +636,41 @@ PERIODS_WITHOUT_FIRST_UPLOADER_SQL = (
     f"SELECT * FROM ({STUDY_PERIODS_SQL}) "
     f"WHERE NOT (study = 'core' AND site = {_FIRST_UPLOADER})")
 
+REPROCESSED_SITE_SQL = f"""
+WITH {_ENCOUNTER_MERGE_CTE},
+fed AS (SELECT DISTINCT study, package, version FROM contributions
+        WHERE site = {_FIRST_UPLOADER})
+SELECT m.* FROM merged m JOIN fed USING (study, package, version)
+"""
+
+COMPLETENESS_SIGNALS_SQL = f"""
+WITH {_MEMBERS_CTE},
+expected AS (
+  SELECT * FROM members_path
+  WHERE contains(member, '.cube.') OR contains(member, '.annotated_cube.')
+     OR contains(member, '.flat.')
+),
+landed AS (
+  SELECT e.upload_id, e.member, max(o.modified) AS landed_at
+  FROM expected e JOIN stored_objects o ON o.upload_id = e.upload_id AND o.path = e.path
+  WHERE epoch_us(o.modified) - epoch_us(e.uploaded_at) >= 0
+    AND epoch_us(o.modified) - epoch_us(e.uploaded_at) < 300000000
+  GROUP BY e.upload_id, e.member
+),
+per_batch AS (
+  SELECT b.upload_id, b.uploaded_at,
+         (SELECT count(*) FROM expected e WHERE e.upload_id = b.upload_id) AS n_expected,
+         (SELECT count(*) FROM landed l WHERE l.upload_id = b.upload_id) AS n_on_time,
+         (SELECT max(landed_at) FROM landed l WHERE l.upload_id = b.upload_id) AS last_at
+  FROM upload_batches b
+)
+SELECT upload_id,
+       CASE WHEN n_on_time = n_expected THEN 'complete' ELSE 'expired' END AS status,
+       CASE WHEN n_on_time = n_expected THEN coalesce(last_at, uploaded_at)
+            ELSE uploaded_at + INTERVAL 600 SECOND END AS "at"
+FROM per_batch
+"""
+
 # Query name -> SQL restating its result.
 BY_QUERY = {
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,
@@ -685,6 +720,8 @@ BY_QUERY = {
     "stream_dedup_deltas": DISTINCT_DELTAS_SQL,
     "retract_site": RETRACTED_SITE_SQL,
     "upload_quarantine": QUARANTINED_UPLOADS_SQL,
+    "reprocess_site": REPROCESSED_SITE_SQL,
+    "stream_upload_completeness": COMPLETENESS_SIGNALS_SQL,
     "upload_status": FIRST_UPLOADER_STATUS_SQL,
     "find_periods": FIRST_UPLOADER_PERIODS_SQL,
     "retract_periods": PERIODS_WITHOUT_FIRST_UPLOADER_SQL,

@@ -154,8 +154,8 @@ def start_dedup_stream(deltas: DataFrame, out_path: str, checkpoint: str,
 
 # -- completeness ----------------------------------------------------------------------
 SIGNAL_SCHEMA = "upload_id string, status string, at timestamp"
-STATE_SCHEMA = ("uploaded_ms long, expected array<string>, seen_paths array<string>, "
-                "seen_ms array<long>, resolved boolean")
+STATE_SCHEMA = ("uploaded_us long, expected array<string>, seen_paths array<string>, "
+                "seen_us array<long>, resolved boolean")
 
 
 def completeness_events(batches: DataFrame, objects: DataFrame,
@@ -181,63 +181,67 @@ def completeness_events(batches: DataFrame, objects: DataFrame,
     return b.unionByName(o)
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+def _us(ts) -> int:
+    """Microseconds since the epoch, the precision of Spark timestamps."""
+    return int(pd.Timestamp(ts).value // 1_000)
 
 
-def _signal(upload_id, status, at_ms) -> pd.DataFrame:
+def _signal(upload_id, status, at_us) -> pd.DataFrame:
     return pd.DataFrame({"upload_id": [upload_id], "status": [status],
-                         "at": [pd.Timestamp(at_ms, unit="ms")]})
+                         "at": [pd.Timestamp(at_us, unit="us")]})
 
 
 def _track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per upload: wait for its batch and promised objects; signal once."""
+    """Per upload: wait for its batch and promised objects; signal once.
+
+    Times are kept in microseconds; only the timeout API takes milliseconds.
+    """
     upload_id = key[0]
-    window_ms = ON_TIME_SECONDS * 1000
-    expiry_ms = EXPIRY_SECONDS * 1000
+    window_us = ON_TIME_SECONDS * 1_000_000
+    expiry_us = EXPIRY_SECONDS * 1_000_000
     if upload_id == "":
         for _ in pdfs:
             pass
         return
     if state.exists:
-        uploaded_ms, expected, seen_paths, seen_ms, resolved = state.get
+        uploaded_us, expected, seen_paths, seen_us, resolved = state.get
         expected = list(expected) if expected is not None else None
-        seen_paths, seen_ms = list(seen_paths), list(seen_ms)
+        seen_paths, seen_us = list(seen_paths), list(seen_us)
     else:
-        uploaded_ms, expected, seen_paths, seen_ms, resolved = None, None, [], [], False
+        uploaded_us, expected, seen_paths, seen_us, resolved = None, None, [], [], False
     if state.hasTimedOut:
         state.remove()
-        if uploaded_ms is not None and not resolved:
-            yield _signal(upload_id, "expired", uploaded_ms + expiry_ms)
+        if uploaded_us is not None and not resolved:
+            yield _signal(upload_id, "expired", uploaded_us + expiry_us)
         return
     for pdf in pdfs:
         for ev, ts, exp, path in zip(pdf["event"], pdf["ts"], pdf["expected"], pdf["path"]):
-            if ev == "batch" and uploaded_ms is None:
-                uploaded_ms = _ms(ts)
+            if ev == "batch" and uploaded_us is None:
+                uploaded_us = _us(ts)
                 expected = sorted(set(exp)) if exp is not None else []
             elif ev == "object":
                 seen_paths.append(path)
-                seen_ms.append(_ms(ts))
-    watermark = state.getCurrentWatermarkMs()
-    if uploaded_ms is not None and not resolved:
+                seen_us.append(_us(ts))
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    if uploaded_us is not None and not resolved:
         on_time: dict[str, int] = {}
-        for p, m in zip(seen_paths, seen_ms):
-            if 0 <= m - uploaded_ms < window_ms:
+        for p, m in zip(seen_paths, seen_us):
+            if 0 <= m - uploaded_us < window_us:
                 on_time[p] = max(on_time.get(p, m), m)
         if all(p in on_time for p in expected):
             resolved = True
-            at = max((on_time[p] for p in expected), default=uploaded_ms)
+            at = max((on_time[p] for p in expected), default=uploaded_us)
             yield _signal(upload_id, "complete", at)
-        elif watermark >= uploaded_ms + expiry_ms:
+        elif watermark_us >= uploaded_us + expiry_us:
             resolved = True
-            yield _signal(upload_id, "expired", uploaded_ms + expiry_ms)
+            yield _signal(upload_id, "expired", uploaded_us + expiry_us)
     if resolved:
         # Keep a tombstone so repeated objects never signal again; drop landing detail.
-        seen_paths, seen_ms = [], []
-    deadline = (uploaded_ms + expiry_ms) if uploaded_ms is not None else (
-        max(seen_ms, default=watermark) + expiry_ms)
-    state.update((uploaded_ms, expected, seen_paths, seen_ms, resolved))
-    state.setTimeoutTimestamp(max(deadline, watermark + 1))
+        seen_paths, seen_us = [], []
+    deadline_us = (uploaded_us + expiry_us) if uploaded_us is not None else (
+        max(seen_us, default=watermark_us) + expiry_us)
+    state.update((uploaded_us, expected, seen_paths, seen_us, resolved))
+    state.setTimeoutTimestamp(max(deadline_us // 1000, state.getCurrentWatermarkMs() + 1))
 
 
 def completeness_signals(events: DataFrame) -> DataFrame:
