@@ -9,7 +9,9 @@ from cubeworks.plans.reference_sql import BY_QUERY
 from oracle import compare, duck
 
 MODULES = [uploads_queries, metadata, charts, exports, maintenance, service]
-STREAMED = {"stream_merge_aggregates", "stream_upload_ledger", "stream_dedup_deltas"}
+# Stream queries run from feeds built outside the library; they are compared there.
+STREAMED = {"stream_merge_aggregates", "stream_upload_ledger", "stream_dedup_deltas",
+            "stream_upload_completeness"}
 
 
 def job(name):
