@@ -2,7 +2,8 @@
 
 Jobs that write tables (aggregates, quarantine, ledgers, exports) put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``. The folder is read from
-the running session; nothing here falls back to a machine-local temporary folder.
+the running session. Where it is unset, the session's warehouse, which all executors share
+too, takes its place; nothing here falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -47,16 +48,12 @@ def build_session(master: str = "local[*]", app_name: str = "cubeworks",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, as set on the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+    """The shared folder for work tables: the session's checkpoint folder or its warehouse."""
+    conf = spark.sparkContext.getConf()
+    root = (spark.sparkContext.getCheckpointDir()
+            or conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work")
     return root.rstrip("/")
 
 
