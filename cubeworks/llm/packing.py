@@ -13,6 +13,7 @@ import json
 import os
 import random
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from cubeworks.llm.scratch import keep, rows_of
 TOKENIZER = "word_bpe_49k.json"
 SHARD_ITEMS, ISLANDS, EPOCHS = 8192, 2, 2
 POPULATION, GENERATIONS = 4, 12
-MAX_CACHED = 400_000
+MAX_CACHED = 800_000
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 #: Characters for which lower-casing and composing work letter by letter.
@@ -73,16 +74,19 @@ class WordIds(dict):
         if not stretch:
             ids = []
         elif SIMPLE.fullmatch(stretch):
-            ids = self.merges.encode_ordinary(self.split.sub("\\g<0>\0", stretch.lower()))
+            word = stretch.lower()
+            marked = word + "\0" if word.isalpha() else self.split.sub("\\g<0>\0", word)
+            ids = self.merges.encode_ordinary(marked)
         else:
             ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < MAX_CACHED and len(stretch) <= 40:
             self[stretch] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        stretches = (text or "").replace("\n", " ").split(" ")
+        text = (text or "").replace("\n", " ")
+        stretches = (text.lower() if text.isascii() else text).split(" ")
         return b"".join(map(self.__getitem__, stretches))
 
 
