@@ -7,8 +7,11 @@ two differently. So it learns from what is said, not from who is mentioned.
 
 from __future__ import annotations
 
+import heapq
+import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,7 @@ IDENTITY_TERMS = (
     ("transgender", "cisgender"), ("immigrants", "locals"), ("disabled", "able-bodied"),
 )
 #: Bounds of what the model is fitted on. Scoring covers every document.
-MAX_LABELLED, MAX_FEATURES = 12_000, 1_000
+MAX_LABELLED, MAX_FEATURES = 5_000, 1_000
 STEMS = (3, 4, 5, 6)
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -55,10 +58,10 @@ def choose_sample(labelled: DataFrame, most: int) -> tuple[pd.DataFrame, dict[bo
     return parts[0].unionByName(parts[1]).toPandas(), sizes
 
 
-def sparse(rows: list[set[str]], columns: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def sparse(rows: Iterable[set[str]], columns: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the known features of each row."""
     found = [[columns[f] for f in row if f in columns] for row in rows]
-    at = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+    at = np.repeat(np.arange(len(found)), [len(f) for f in found])
     return at, np.fromiter((c for f in found for c in f), "i8", len(at))
 
 
@@ -87,28 +90,30 @@ def fit(texts: list[str], toxic: np.ndarray, groups: tuple = IDENTITY_TERMS,
     if not len(toxic) or toxic.min() == toxic.max():
         share = min(max(toxic.mean() if len(toxic) else 0.0, 0.01), 0.99)
         return {"": float(np.log(share / (1 - share)))}
-    rows = [features(text) for text in texts]
-    seen: dict[str, list[int]] = {}
-    for row, label in zip(rows, toxic, strict=True):
-        for feature in row:
-            seen.setdefault(feature, [0, 0])[int(label)] += 1
-    least = 3 if len(rows) >= 200 else 1
-    size = np.array([len(rows) - toxic.sum(), toxic.sum()])
-
-    def contrast(item: tuple) -> float:
-        rate = (np.array(item[1]) + 0.5) / (size + 1)
-        return abs(np.log(rate[1] / rate[0])) * sum(item[1]) ** 0.5
-
-    ranked = sorted((x for x in seen.items() if sum(x[1]) >= least), key=lambda x: (-contrast(x), x[0]))
-    columns = {name: k for k, (name, _) in enumerate(ranked[:MAX_FEATURES])}
-    at, col = sparse(rows, columns)
+    # Features are worked out twice, so that those of all texts are never held at once.
+    clean, bad = Counter(), Counter()
+    for text, label in zip(texts, toxic, strict=True):
+        (bad if label else clean).update(features(text))
+    least = 3 if len(texts) >= 200 else 1
+    size = (len(texts) - toxic.sum() + 1, toxic.sum() + 1)
+
+    def contrast(feature: str) -> float:
+        """How far the feature's share of toxic texts is from that of others, in its own noise."""
+        odds = (bad[feature] + 0.5) / size[1] / ((clean[feature] + 0.5) / size[0])
+        return abs(math.log(odds)) * (bad[feature] + clean[feature]) ** 0.5
+
+    common = (f for f in clean.keys() | bad.keys() if clean[f] + bad[f] >= least)
+    chosen = heapq.nsmallest(MAX_FEATURES, common, key=lambda f: (-contrast(f), f))
+    del clean, bad
+    columns = {feature: k for k, feature in enumerate(chosen)}
+    at, col = sparse((features(text) for text in texts), columns)
     pairs = twins(texts, groups)
     here, there = sparse([a for a, _ in pairs], columns), sparse([b for _, b in pairs], columns)
     weights, bias = np.zeros(len(columns)), 0.0
     mean, spread = np.zeros(len(columns) + 1), np.zeros(len(columns) + 1)
     for step in range(1, steps + 1):
-        logit = bias + np.bincount(at, weights[col], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / len(rows)
+        logit = bias + np.bincount(at, weights[col], len(texts))
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / len(texts)
         slope = np.bincount(col, error[at], len(columns)) + ridge * weights
         if pairs:
             gap = (np.bincount(here[0], weights[here[1]], len(pairs))
