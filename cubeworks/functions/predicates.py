@@ -45,8 +45,8 @@ ALL_PREDICATES = (STRING_PREDICATES + DATE_PREDICATES + BOOL_PREDICATES
 TYPED_PREDICATES = frozenset(DATE_PREDICATES + BOOL_PREDICATES + NUMERIC_PREDICATES)
 
 _LIKE_WRAP = {"Eq": "{}", "Contains": "%{}%", "StartsWith": "{}%", "EndsWith": "%{}"}
-_CI_WRAP = {"Eq": "(?iu)^{}$", "Contains": "(?iu){}", "StartsWith": "(?iu)^{}",
-            "EndsWith": "(?iu){}$", "matches": "(?iu){}"}
+_CI_WRAP = {"Eq": "(?iu)^(?:{})$", "Contains": "(?iu){}", "StartsWith": "(?iu)^(?:{})",
+            "EndsWith": "(?iu)(?:{})$", "matches": "(?iu){}"}
 
 
 @dataclass(frozen=True)

@@ -81,15 +81,6 @@ def upload_states(validated: DataFrame, contributions: DataFrame) -> DataFrame:
                     .otherwise(F.lit("superseded")).alias("state")))
 
 
-def publish_aggregates(ws: Workspace, store: str) -> str:
-    """Merge and write both aggregate families, one partition per package version."""
-    for kind, family in FAMILY_NAMES.items():
-        _, dims = FAMILIES[kind]
-        merged = merge_ops.with_level(ws.merged(kind), dims)
-        sink.write_aggregate(merged, f"{store}/aggregates/{family}")
-    return store
-
-
 def concurrently(*steps) -> None:
     """Run independent write steps as concurrent Spark jobs (they share the cluster's
     task slots; small jobs no longer wait for each other)."""

@@ -75,7 +75,8 @@ def decode_manifest(file_id: int, text: str | None) -> dict:
         for name, node in stages_node.items():
             stages.append({"stage": str(name), "tables": _table_entries(node)})
     entries = []
-    for entry in doc.get("data_dictionary") or []:
+    dictionary = doc.get("data_dictionary")
+    for entry in dictionary if isinstance(dictionary, list) else []:
         if isinstance(entry, dict):
             entries.append({k: _text(entry.get(k))
                             for k in ("name", "display", "description", "type")})

@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The scheme of a storage address, and the slashes of an empty authority.
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://(?=/)|//)?"
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("zip_path", T.StringType()),
     T.StructField("member", T.StringType()),
@@ -40,9 +44,9 @@ def list_objects(spark: SparkSession, root: str, pattern: str | None = None) ->
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     files = reader.load(root).select("path", "length", "modificationTime")
-    prefix = root.rstrip("/") + "/"
+    prefix = re.sub(SCHEME, "", root).rstrip("/") + "/"
     return files.select(
-        F.regexp_replace(F.col("path"), r"^[a-z]+:(//)?", "").alias("_abs"),
+        F.regexp_replace(F.col("path"), SCHEME, "").alias("_abs"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified"),
     ).select(

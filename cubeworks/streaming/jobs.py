@@ -137,15 +137,17 @@ def ledger_table(spark: SparkSession, store: str) -> DataFrame:
 
 # -- dedup -----------------------------------------------------------------------------
 def start_dedup_stream(deltas: DataFrame, out_path: str, checkpoint: str,
-                       lateness: str = "12 hours", available_now: bool = True) -> StreamingQuery:
+                       window: int = 1_000_000, available_now: bool = True) -> StreamingQuery:
     """Drop verbatim repeats of status deltas, keeping each distinct row once.
 
-    State is kept per distinct row for ``lateness`` of event time (``sent_at``): rows
-    later than that behind the newest one would be dropped as late, so ``lateness`` must
-    cover the queue's delivery delay; repeats arrive within minutes of each other.
-    The file sink with a checkpoint writes each row exactly once across restarts.
+    Time is counted in arrivals: ``seq`` numbers them, so a delta is never dropped for an old
+    ``sent_at``. State is kept for the last ``window`` arrivals, which must cover how far
+    apart repeats arrive and how far out of order the source delivers them. The file sink
+    with a checkpoint writes each row exactly once across restarts.
     """
-    unique = deltas.withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark()
+    arrived = deltas.withColumn("_arrival", F.timestamp_seconds("seq"))
+    unique = (arrived.withWatermark("_arrival", f"{window} seconds")
+              .dropDuplicatesWithinWatermark().drop("_arrival"))
     writer = (unique.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -158,14 +160,14 @@ STATE_SCHEMA = ("uploaded_us long, expected array<string>, seen_paths array<stri
                 "seen_us array<long>, resolved boolean")
 
 
-def completeness_events(batches: DataFrame, objects: DataFrame,
-                        delay: str = "0 seconds") -> DataFrame:
+def completeness_events(batches: DataFrame, objects: DataFrame, delay: str) -> DataFrame:
     """One event stream keyed by upload: batch arrivals with their promised paths, and
     object landings.
 
     Each source gets its own watermark before the union, so with Spark's default
     ``min`` policy a source that runs ahead can never expire a batch whose objects are
-    still to come. Rows with an empty ``upload_id`` are heartbeats: they only move event
+    still to come. ``delay`` must cover how late a file may be listed after newer ones:
+    what comes later still is dropped by Spark. Rows with an empty ``upload_id`` are heartbeats: they only move event
     time forward (for example to resolve every pending batch at the end of an input).
     """
     members = F.array_distinct(F.filter("members", lambda m: F.exists(

@@ -109,7 +109,8 @@ def test_completeness_stream_boundaries(spark, scratch):
     far = dt.datetime(2100, 1, 1)
     _write_feed(spark, [batches, [("", "", "", "", far, [])]], bs, f"{scratch}/b")
     _write_feed(spark, [objects, [(0, "", "", 0, far, None)]], os_, f"{scratch}/o")
-    events = jobs.completeness_events(_stream(spark, bs, f"{scratch}/b"), _stream(spark, os_, f"{scratch}/o"))
+    events = jobs.completeness_events(_stream(spark, bs, f"{scratch}/b"), _stream(spark, os_, f"{scratch}/o"),
+                                      delay="1 hour")
     jobs.start_completeness_stream(events, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = {r.upload_id: (r.status, r.at)
            for r in spark.read.schema(jobs.SIGNAL_SCHEMA).parquet(f"{scratch}/out").collect()}
@@ -128,12 +129,16 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch):
     b = (2, t + dt.timedelta(hours=3), *key, "last_upload", None)
     late = (3, t - dt.timedelta(hours=5), *key, "deleted", t)
     schema = SCHEMAS["ledger_deltas"]
-    _write_feed(spark, [[a, a], [b, late], [late, (2, t, *key, "last_upload", None)]], schema,
-                f"{scratch}/feed")
+    # Sent 13 hours before its neighbours, and delivered after event time has moved on.
+    old = (6, t - dt.timedelta(hours=10), *key, "last_error", t)
+    more = [(n, t + dt.timedelta(hours=3 + n), *key, "last_aggregation", t) for n in (4, 5)]
+    _write_feed(spark, [[a, a], [b, late], [late, (2, t, *key, "last_upload", None)],
+                        [more[0]], [more[1]], [old]], schema, f"{scratch}/feed")
     jobs.start_dedup_stream(_stream(spark, schema, f"{scratch}/feed"), f"{scratch}/out",
                             f"{scratch}/ck").awaitTermination()
     got = spark.read.schema(schema).parquet(f"{scratch}/out").collect()
-    assert sorted(tuple(r) for r in got) == sorted({a, b, late, (2, t, *key, "last_upload", None)})
+    assert sorted(tuple(r) for r in got) == sorted(
+        {a, b, late, (2, t, *key, "last_upload", None), *more, old})
 
 
 def test_union_sites_casts_and_refuses_missing_columns(spark):
