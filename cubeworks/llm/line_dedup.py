@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cubeworks.llm.scratch import keep
 
-#: Shingle counts are kept for this many hash classes, whatever the size of the corpus.
+#: Word counts are kept for this many hash classes, whatever the size of the corpus.
 #: They only order shingles; sharing a class costs candidates, never a match.
 CLASSES = 1 << 14
 LOW = (1 << 48) - 1
@@ -24,34 +24,36 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
 
 
-def with_shingles(lines: DataFrame, words: int) -> DataFrame:
-    """Replace ``text`` by ``marks``, the distinct 48-bit hashes of a line's word shingles.
+def with_hashes(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``hashes``, one per word; ASCII white space splits words."""
+    words = F.array_remove(F.split(F.lower("text"), r"[ \t\x0b\f\r]+"), "")
+    return lines.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
 
-    ASCII white space splits words; ``marks`` is null for lines with fewer than ``words``.
-    Nothing may filter on it before it is exploded or written, and explode it with the outer
-    form: Spark would move the condition, and with it all hashing, below this projection.
-    """
-    parts = F.array_remove(F.split(F.translate(F.lower("text"), "\t\x0b\f\r", "    "), " "), "")
-    hashed = lines.withColumn("hashes", F.transform(parts, lambda word: F.xxhash64(word)))
-    marks = F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - words),
-        lambda at: F.xxhash64(*[F.get("hashes", at + k) for k in range(words)]).bitwiseAND(F.lit(LOW)))
-    return hashed.withColumn("marks", F.when(F.size("hashes") >= words, F.array_distinct(marks))
-                             ).drop("hashes", "text")
+
+def word_ranks(hashed: DataFrame) -> Column:
+    """For each class of word hashes, the number of binary digits of its count in all lines."""
+    counts = dict(hashed.select(F.explode("hashes").alias("word"))
+                  .groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).count().collect())
+    ranks = ",".join(str(counts.get(k, 0).bit_length()) for k in range(CLASSES))
+    return F.split(F.lit(ranks), ",").cast("array<long>")
 
 
-def rarity_order(lines: DataFrame) -> Column:
-    """A function of ``marks``: the same set, rarest first, as numbers that sort that way."""
-    counts = dict(lines.select(F.explode_outer("marks").alias("mark")).where("mark is not null")
-                  .groupBy((F.col("mark") % CLASSES).cast("int").alias("class")).count().collect())
-    # One letter per class: "A" for none, one further for each doubling of the count.
-    letters = bytes(65 + min(counts.get(k, 0).bit_length(), 57) for k in range(CLASSES))
+def with_shingles(hashed: DataFrame, words: int, ranks: Column) -> DataFrame:
+    """Replace ``hashes`` by ``marks``: a line's distinct word shingles, rarest first.
 
-    def ranked(mark: Column) -> Column:
-        letter = F.substring(F.lit(letters), (mark % CLASSES).cast("int") + 1, F.lit(1))
-        return F.shiftleft(F.ascii(letter.cast("string")).cast("long"), 48).bitwiseOR(mark)
+    A mark holds the rank of the shingle's first word above 48 bits of the shingle's hash, so
+    its value sorts by rarity. ``marks`` is null for lines with fewer than ``words`` words.
+    Nothing may filter on it before it is exploded or written: Spark would move the condition,
+    and with it all hashing, below this projection.
+    """
+    def mark(at: Column) -> Column:
+        rank = F.get(ranks, F.get("hashes", at).bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+        shingle = F.xxhash64(*[F.get("hashes", at + k) for k in range(words)])
+        return F.coalesce(F.shiftleft(rank, 48).bitwiseOR(shingle.bitwiseAND(F.lit(LOW))), F.lit(0))
 
-    return F.sort_array(F.transform("marks", ranked))
+    marks = F.transform(F.sequence(F.lit(0), F.size("hashes") - words), mark)
+    return hashed.withColumn("marks", F.when(F.size("hashes") >= words, F.sort_array(F.array_distinct(marks)))
+                             ).drop("hashes")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -70,20 +72,27 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     doc_id order. Shorter lines are left alone, as are those of null texts or ids. Rows with
     the same doc_id count as one document: a line is never earlier than itself.
     """
-    def marked() -> DataFrame:
-        return (with_shingles(lines_of(docs.where("doc_id is not null")), shingle_words)
-                .withColumn("at", F.struct("doc_id", "line")))
-
-    rare_first = rarity_order(marked())
-    size = F.size("sorted")
-    starts = (marked().select("at", rare_first.alias("sorted"))
-              .select("at", size.alias("n"), F.posexplode_outer(F.slice(
-                  "sorted", 1, (size - F.ceil(size * similarity) + 1).cast("int"))).alias("pos", "mark"))
-              .where("mark is not null"))
-    firsts = (starts.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"),
-                                         F.max("at").alias("last")).where("first.at <> last")
-              .select("mark", "first"))
-    shared = keep(starts.join(firsts, "mark"), "shared")
+    lines = lines_of(docs.where("doc_id is not null"))
+    ranks = word_ranks(with_hashes(lines))
+    size = F.size("marks")
+    heads = keep(with_shingles(with_hashes(lines), shingle_words, ranks).select(
+        F.struct("doc_id", "line").alias("at"), size.alias("n"), F.xxhash64("marks").alias("whole"),
+        F.slice("marks", 1, (size - F.ceil(size * similarity) + 1).cast("int")).alias("head")), "heads")
+    heads = heads.where("head is not null")
+
+    # Lines with equal sets need no comparison; the first of them stands for all.
+    equal = keep(heads.groupBy("whole", "n").agg(F.min("at").alias("y"), F.max("at").alias("last"))
+                 .where("y <> last").drop("last"), "equal")
+    joined = heads.join(equal, ["whole", "n"], "left")
+    copies = (heads.select("at", "whole", "n").join(equal, ["whole", "n"]).where("at <> y")
+              .select(F.col("at").alias("x"), "y"))
+    starts = (joined.where("y is null or at = y")
+              .select("at", "n", F.posexplode("head").alias("pos", "mark")))
+
+    often = starts.groupBy("mark").count().where("count > 1").select("mark")
+    met = keep(starts.join(often, "mark", "left_semi"), "met")
+    firsts = met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"))
+    shared = keep(met.join(firsts, "mark"), "shared")
 
     def alike(n: Column, m: Column) -> Column:
         return (n >= similarity * m) & (m >= similarity * n)
@@ -92,9 +101,8 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     near = keep(shared.where((F.col("first.at") < F.col("at")) & alike(F.col("n"), F.col("first.n")))
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
     suspects = shared.select("at").distinct()
-    texts = (lines_of(docs.where("doc_id is not null")).withColumn("at", F.struct("doc_id", "line"))
-             .select("at", "text").join(suspects, "at"))
-    sets = keep(with_shingles(texts, shingle_words).dropDuplicates(["at"]), "sets")
+    texts = lines.select(F.struct("doc_id", "line").alias("at"), "text").join(suspects, "at")
+    sets = keep(with_shingles(with_hashes(texts), shingle_words, ranks).dropDuplicates(["at"]), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.
@@ -108,7 +116,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
                         & alike(F.col("r.n"), F.col("p.n")) & (room >= need))
               .select(F.col("r.at").alias("x"), F.col("p.at").alias("y")).distinct())
     found = settled.unionByName(verified(others, sets, similarity)
-                                .groupBy("x").agg(F.min("y").alias("y")))
+                                .groupBy("x").agg(F.min("y").alias("y"))).unionByName(copies.distinct())
     return found.select("x.doc_id", "x.line", F.col("y.doc_id").alias("first_doc_id"),
                         F.col("y.line").alias("first_line"))
 
