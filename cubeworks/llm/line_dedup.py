@@ -83,15 +83,14 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # Lines with equal sets need no comparison; the first of them stands for all.
     equal = keep(heads.groupBy("whole", "n").agg(F.min("at").alias("y"), F.max("at").alias("last"))
                  .where("y <> last").drop("last"), "equal")
-    joined = heads.join(equal, ["whole", "n"], "left")
-    copies = (heads.select("at", "whole", "n").join(equal, ["whole", "n"]).where("at <> y")
-              .select(F.col("at").alias("x"), "y"))
-    starts = (joined.where("y is null or at = y")
-              .select("at", "n", F.posexplode("head").alias("pos", "mark")))
-
+    copies = keep(heads.select("at", "whole", "n").join(equal, ["whole", "n"]).where("at <> y")
+                  .select(F.col("at").alias("x"), "y").distinct(), "copies")
+    starts = heads.select("at", "n", F.posexplode("head").alias("pos", "mark"))
     often = starts.groupBy("mark").count().where("count > 1").select("mark")
-    met = keep(starts.join(often, "mark", "left_semi"), "met")
-    firsts = met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"))
+    met = keep(starts.join(often, "mark", "left_semi")
+               .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
+    firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"), F.max("at").alias("last"))
+              .where("first.at <> last").drop("last"))
     shared = keep(met.join(firsts, "mark"), "shared")
 
     def alike(n: Column, m: Column) -> Column:
@@ -116,7 +115,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
                         & alike(F.col("r.n"), F.col("p.n")) & (room >= need))
               .select(F.col("r.at").alias("x"), F.col("p.at").alias("y")).distinct())
     found = settled.unionByName(verified(others, sets, similarity)
-                                .groupBy("x").agg(F.min("y").alias("y"))).unionByName(copies.distinct())
+                                .groupBy("x").agg(F.min("y").alias("y"))).unionByName(copies)
     return found.select("x.doc_id", "x.line", F.col("y.doc_id").alias("first_doc_id"),
                         F.col("y.line").alias("first_line"))
 
