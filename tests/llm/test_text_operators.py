@@ -114,6 +114,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_embedding_links_of_a_group_spread_over_many_cells(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[:1000] = rng.normal(size=16) + 0.2 * rng.normal(size=(1000, 16))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    rows = embedding_dedup.near_duplicates(table, cell_rows=8, tile_rows=1024).collect()
+    assert [r.n_links for r in sorted(rows)] == want.tolist()
+
+
 def test_repeated_lines_equal_brute_force(docs, empty, texts):
     seen, want = [], set()
     for n, text in enumerate(texts):
