@@ -72,6 +72,8 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     doc_id order. Shorter lines are left alone, as are those of null texts or ids. Rows with
     the same doc_id count as one document: a line is never earlier than itself.
     """
+    # Rounded products must not exclude pairs that are exactly as similar as asked.
+    similarity -= 1e-9
     lines = lines_of(docs.where("doc_id is not null"))
     ranks = word_ranks(with_hashes(lines))
     size = F.size("marks")

@@ -142,6 +142,15 @@ def test_repeated_lines_equal_brute_force(docs, empty, texts):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_exactly_as_similar_as_asked_are_repeats(spark):
+    # The first line holds all rare shingles of the next two (35 and 28 of them) but is much longer.
+    rng = random.Random(3)
+    rare, common = [f"rare{n}" for n in range(39)], [f"common{n}" for n in range(80)]
+    lines = [rare + common, rare, rare[:32], *[rng.sample(common, 80) for _ in range(8)]]
+    table = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(lines)], "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(2, 0, 1, 0)]
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     rng = random.Random(2)
     rows = [(n, " ".join(["w"] * rng.randint(1, 40)), f"s{n % 4}" if n % 5 else None) for n in range(600)]
