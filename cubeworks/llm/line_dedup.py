@@ -42,17 +42,19 @@ def with_shingles(hashed: DataFrame, words: int, ranks: Column) -> DataFrame:
     """Replace ``hashes`` by ``marks``: a line's distinct word shingles, rarest first.
 
     A mark holds the rank of the shingle's first word above 48 bits of the shingle's hash, so
-    its value sorts by rarity. ``marks`` is null for lines with fewer than ``words`` words.
+    its value sorts by rarity. A line with fewer than ``words`` words has all of them as its one
+    shingle; ``marks`` is null for lines without words.
     Nothing may filter on it before it is exploded or written: Spark would move the condition,
     and with it all hashing, below this projection.
     """
     def mark(at: Column) -> Column:
         rank = F.get(ranks, F.get("hashes", at).bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+        # Past the end of a short line there are nulls, which the hash leaves out.
         shingle = F.xxhash64(*[F.get("hashes", at + k) for k in range(words)])
         return F.coalesce(F.shiftleft(rank, 48).bitwiseOR(shingle.bitwiseAND(F.lit(LOW))), F.lit(0))
 
-    marks = F.transform(F.sequence(F.lit(0), F.size("hashes") - words), mark)
-    return hashed.withColumn("marks", F.when(F.size("hashes") >= words, F.sort_array(F.array_distinct(marks)))
+    marks = F.transform(F.sequence(F.lit(0), F.greatest(F.size("hashes") - words, F.lit(0))), mark)
+    return hashed.withColumn("marks", F.when(F.size("hashes") > 0, F.sort_array(F.array_distinct(marks)))
                              ).drop("hashes")
 
 
@@ -67,10 +69,11 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Return doc_id, line and an earlier line (first_doc_id, first_line) it nearly repeats.
 
-    Covers every line with at least ``shingle_words`` words whose shingle set has a Jaccard
-    similarity of ``similarity`` or more with that of any earlier line, documents being in
-    doc_id order. Shorter lines are left alone, as are those of null texts or ids. Rows with
-    the same doc_id count as one document: a line is never earlier than itself.
+    Covers every line whose shingle set has a Jaccard similarity of ``similarity`` or more with
+    that of any earlier line, documents being in doc_id order. A line with fewer than
+    ``shingle_words`` words repeats only lines of the same words. Lines without words are left
+    alone, as are those of null texts or ids. Rows with the same doc_id count as one document:
+    a line is never earlier than itself.
     """
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9

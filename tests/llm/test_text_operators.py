@@ -131,7 +131,7 @@ def test_repeated_lines_equal_brute_force(docs, empty, texts):
     for n, text in enumerate(texts):
         for at, line in enumerate((text or "").split("\n")):
             words = line.lower().split()
-            own = frozenset(zip(*(words[k:] for k in range(5)), strict=False))
+            own = frozenset(zip(*(words[k:] for k in range(min(5, len(words)))), strict=False))
             if own:
                 if any(len(own & other) >= 0.8 * len(own | other) for other in seen):
                     want.add((n, at))
@@ -142,6 +142,13 @@ def test_repeated_lines_equal_brute_force(docs, empty, texts):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_when_all_words_do(spark):
+    lines = ["All rights reserved.", "all  rights reserved.", "all rights", "", "", "end", "end", "one two three four",
+             "one two three four five", "one two three four"]
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert sorted((r.line, r.first_line) for r in line_dedup.repeated_lines(table).collect()) == [(1, 0), (6, 5), (9, 7)]
+
+
 def test_lines_exactly_as_similar_as_asked_are_repeats(spark):
     # The first line holds all rare shingles of the next two (35 and 28 of them) but is much longer.
     rng = random.Random(3)
