@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes the false positives.
 
-Every long run of key characters is a candidate. A forest learned from labelled findings
+Every long run of key characters is a candidate, and so is whatever is assigned to a name like
+``password``, however short and whatever its characters. A forest learned from labelled findings
 judges it by its length, its changes between kinds of characters, the share of it that
 dictionary words cover, the path of its document and the words around it. Only DataFrame
 functions and Spark's own machine learning are used.
@@ -16,14 +17,23 @@ from pyspark.sql import functions as F
 
 from cubeworks.llm.scratch import keep
 
-#: A candidate: 16 or more characters that keys are written in.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}"
+#: A name with a credential word in it, up to where its value or the value's quote begins.
+NAMED = (r"(?<![A-Za-z0-9_])[A-Za-z0-9_.-]{0,40}?"
+         r"(?i:pass|pwd|secret|token|credential|(?:api|access|private|account|auth)[_-]?key)[A-Za-z0-9_-]{0,20}"
+         r"[\"'`]?(?:[ \t]{0,9}(?:=>|:=|==?|:)[ \t]{0,9}|[ \t]{1,9}(?=[\"'`]))")
+#: Its value: up to the closing quote, or without quotes up to a separator or final punctuation.
+VALUE = (r"(?<=\")[^\s\"]{4,}|(?<=')[^\s']{4,}|(?<=`)[^\s`]{4,}"
+         r"|(?<![\"'`])[^\s\"'`&;<>]{3,}[^\s\"'`&;<>.,:)\]}]")
+#: 16 or more characters that keys are written in, with the padding of base64.
+KEY = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
+#: A candidate. Group 1 is what stands before a named value.
+CANDIDATE = rf"({NAMED}[\"'`]?+)(?:{VALUE})|{KEY}"
 #: Paths of files that usually hold made-up keys, and of files that hold settings.
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 SETTINGS_PATH = r"(?i)(env|conf|cfg|ini|ya?ml|toml|json|properties|secret|credential)"
 #: Characters looked at on each side of a candidate for neighbouring words.
 NEAR = 60
-NUMBERS = ["length", "changes", "digits", "capitals", "distinct", "covered", "in_path",
+NUMBERS = ["length", "changes", "digits", "capitals", "symbols", "distinct", "covered", "in_path",
            "sample_path", "settings_path", "assigned", "quoted"]
 
 
@@ -47,13 +57,21 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     # Where each candidate starts: the lengths of all gaps and candidates before it.
     steps = F.zip_with(F.slice("gaps", 1, F.size("all")), "all",
                        lambda gap, one: F.struct(gap.alias("gap"), one.alias("found")))
-    return (found.select("doc_id", "path", "text", F.posexplode(steps).alias("at", "step"), "gaps", "all")
-            .select("doc_id", "path", F.col("step.found").alias("found"),
-                    F.substring("step.gap", -NEAR, NEAR).alias("before"),
-                    F.substring(F.get("gaps", F.col("at") + 1), 1, NEAR).alias("after"),
+
+    def name(match: Column) -> Column:
+        return F.coalesce(F.regexp_extract(match, CANDIDATE, 1), F.lit(""))
+
+    following = F.concat(F.get("gaps", F.col("at") + 1), name(F.get("all", F.col("at") + 1)))
+    return (found.select("doc_id", "path", F.posexplode(steps).alias("at", "step"), "gaps", "all")
+            .withColumn("name", name(F.col("step.found")))
+            .select("doc_id", "path",
+                    F.substring("step.found", F.length("name") + 1, F.length("step.found")).alias("found"),
+                    F.substring(F.concat("step.gap", "name"), -NEAR, NEAR).alias("before"),
+                    F.substring(following, 1, NEAR).alias("after"),
                     (F.aggregate(F.slice("gaps", 1, F.col("at") + 1), F.lit(0), lambda s, x: s + F.length(x))
                      + F.aggregate(F.slice("all", F.lit(1), F.col("at")), F.lit(0),
-                                   lambda s, x: s + F.length(x))).cast("long").alias("start")))
+                                   lambda s, x: s + F.length(x))
+                     + F.length("name")).cast("long").alias("start")))
 
 
 def with_features(rows: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -72,6 +90,7 @@ def with_features(rows: DataFrame, dictionary: list[str]) -> DataFrame:
         "changes": share(r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])"),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
+        "symbols": share("[^A-Za-z0-9]"),
         "distinct": F.size(F.array_distinct(F.split(found, ""))) / F.least(size, F.lit(64)),
         "covered": F.aggregate(known, F.lit(0), lambda s, part: s + F.length(part)) / size,
         "in_path": share("[/]") + F.col("before").rlike(r"[/.\\:]$").cast("int"),

@@ -44,6 +44,18 @@ def test_finds_held_out_secrets_in_place(spark, labelled):
     assert all((joined * 20)[r.start:r.start + r.length] == r.found for r in long)
 
 
+def test_short_and_mixed_values_of_credential_names_are_candidates(spark):
+    # Made-up credentials.
+    values = {'password = "{}"': "hunter2!", "DB_PASSWORD={};": "p@ss.w$rd9", "{{'api_key': '{}'}}": 'a"b,c;d9',
+              "a_very_long_client_secret={}": "Zx81kQ", "?token={}&page=2": "ab12cd34", "passphrase '{}'": "blue.fish",
+              "sum={}": "0123456789abcdef0123", "see {}, then": "QUJDREVGR0hJSktMTU5PUA=="}
+    texts = ["made up: " + lead.format(value) + "\n" for lead, value in values.items()]
+    docs = spark.createDataFrame([(1, "".join(texts), None, "x", "y")], DOCS)
+    found = sorted(secret_scan.candidates(docs).collect(), key=lambda r: r.start)
+    assert [r.found for r in found] == list(values.values())
+    assert all("".join(texts)[r.start:].startswith(r.found) for r in found)
+
+
 def test_without_labels_every_candidate_stays(spark, labelled):
     docs = spark.createDataFrame([(1, made_up(4)[0], None, "x", "y")], DOCS)
     rows = secret_scan.scan(docs, labelled.limit(0)).collect()

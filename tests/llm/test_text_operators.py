@@ -146,7 +146,8 @@ def test_short_lines_repeat_when_all_words_do(spark):
     lines = ["All rights reserved.", "all  rights reserved.", "all rights", "", "", "end", "end", "one two three four",
              "one two three four five", "one two three four"]
     table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
-    assert sorted((r.line, r.first_line) for r in line_dedup.repeated_lines(table).collect()) == [(1, 0), (6, 5), (9, 7)]
+    found = line_dedup.repeated_lines(table).collect()
+    assert sorted((r.line, r.first_line) for r in found) == [(1, 0), (6, 5), (9, 7)]
 
 
 def test_lines_exactly_as_similar_as_asked_are_repeats(spark):
