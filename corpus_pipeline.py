@@ -42,8 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix takes it, none to twice."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id")
+    # Written first, so that a row keeps its number however often it is read.
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    copies = mixing.mix(rows, row="_row").select("_row", F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 

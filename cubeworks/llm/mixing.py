@@ -83,16 +83,19 @@ def solve_tilts(levels: DataFrame, targets: DataFrame, most: float) -> DataFrame
     return state.select("key", "tilt")
 
 
-def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: int = 2,
+        row: str | None = None) -> DataFrame:
     """Return doc_id, size, source_size, target, taken and copies for ``docs``.
 
     Reads doc_id, source and text. ``size`` is the number of words (null text: 0); ``taken``
     is ``copies * size``, with 0 to ``most`` copies. A source's total differs from its target
     by less than its largest document. Documents without words are taken once. A repeated
-    doc_id is treated as documents of its own. The result depends on the rows alone.
+    doc_id is treated as documents of its own. The result depends on the rows alone. ``row``
+    names a column that tells rows apart, null or repeated doc_id or not; it comes along.
     """
+    own = [row] if row else []
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    sizes = keep(docs.select("doc_id", "source", key.alias("key"),
+    sizes = keep(docs.select(*own, "doc_id", "source", key.alias("key"),
                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
                  .withColumn("part", F.xxhash64("doc_id")), "sizes")
     targets = keep(source_targets(sizes, weights, share, most), "targets")
@@ -114,7 +117,7 @@ def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: i
     in_bucket = in_bucket.select("key", "size", "bucket",
                                  F.coalesce(F.sum("members").over(ahead), F.lit(0)).alias("ahead"))
     rank = (F.col("ahead") + F.row_number().over(
-        Window.partitionBy("key", "size", "bucket").orderBy("part", "doc_id")))
+        Window.partitionBy("key", "size", "bucket").orderBy("part", "doc_id", *own)))
 
     def reached(rows: Column) -> Column:
         return F.floor(F.col("before") + rows * F.col("rate") + 0.5)
@@ -124,7 +127,7 @@ def mix(docs: DataFrame, weights: tuple = (3, 1, 2), share: float = 1.5, most: i
                         .otherwise(F.least(F.lit(most), reached(F.col("rank")) - reached(F.col("rank") - 1)))
                         .cast("int"))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+                    (F.col("size") * F.col("copies")).alias("taken"), "copies", *own))
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cubeworks.llm import (components, embedding_dedup, lattice_lm, line_dedup, mixing, packing,
                            quality_rules, simhash, token_counts, toxicity)
 
@@ -172,6 +173,14 @@ def test_mixing_meets_targets(spark, docs, empty):
     assert mixing.mix(docs).count() == docs.count() and mixing.mix(empty).count() == 0
 
 
+def test_mixed_documents_need_no_unique_id(spark):
+    rows = [(None, ""), (None, " "), (7, ""), (7, "one two three")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    out = corpus_pipeline.mix_sources(spark, table, "")
+    assert out.columns == table.columns
+    assert sorted(r.text for r in out.collect()) == ["", "", " ", "one two three", "one two three"]
+
+
 def test_lattice_sums_all_segmentations():
     scores = {"▁": -1.0, "a": -2.0, "b": -2.5, "ab": -1.5, "▁a": -1.2, "▁ab": -3.0}
     ways = [("▁", "a", "b"), ("▁", "ab"), ("▁a", "b"), ("▁ab",)]
