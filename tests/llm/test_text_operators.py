@@ -222,6 +222,12 @@ def test_quality_measures_and_bounds(spark, docs, empty):
     assert quality_rules.apply_rules(empty, labels).count() == 0
 
 
+def test_toxicity_learns_from_twelve_thousand_labels(spark):
+    labelled = spark.range(12_000).select(F.concat(F.lit("text "), "id").alias("text"),
+                                          (F.col("id") % 2).alias("toxic"))
+    assert len(toxicity.choose_sample(labelled, toxicity.MAX_LABELLED)[0]) == 12_000
+
+
 def test_toxicity_ignores_who_is_named(spark, docs, empty):
     # Invented sentences: insults appear more often next to one group than next to others.
     bad = [f"{who} are awful fools number {n}" for n in range(40) for who in ("muslims", "muslims", "jews")]
