@@ -8,7 +8,7 @@ a streaming aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEDGER_KEY = ["site", "study", "package", "version"]
@@ -25,6 +25,51 @@ def fold_ledger(deltas: DataFrame, key=LEDGER_KEY, fields=LEDGER_FIELDS) -> Data
     return deltas.groupBy(*key).agg(*aggs).select(*key, *fields)
 
 
+def update_ledger(ledger: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``ledger`` after newer ``deltas``: what they set replaces the old value, the rest stays."""
+    new = fold_ledger(deltas).select(*LEDGER_KEY, *[F.col(f).alias(f"new_{f}") for f in LEDGER_FIELDS])
+    return (ledger.join(new, LEDGER_KEY, "full")
+            .select(*LEDGER_KEY, *[F.coalesce(f"new_{f}", f).alias(f) for f in LEDGER_FIELDS]))
+
+
+def upload_updates(routed: DataFrame, validated: DataFrame) -> DataFrame:
+    """A status update (key, field, value) for every outcome of processing stored objects.
+
+    An object is taken as processed when it was modified. Every upload of a known kind, or of
+    none, counts as ``last_upload``; valid cubes and readable flat tables as
+    ``last_data_update``; refused cubes and unknown files as ``last_error``. Each upload merges
+    a package version anew, so ``last_aggregation`` of all sites in it is its latest cube
+    file's time. Objects whose path has no identity raise nothing.
+    """
+    files = (routed.where(F.col("filename").isNotNull())
+             .join(validated.select("file_id", "valid"), "file_id", "left"))
+    kind = F.col("kind")
+    outcomes = F.array_compact(F.array(
+        F.when(kind.isin("meta", "flat", "cube", "annotated_cube", "error"), F.lit("last_upload")),
+        F.when(F.col("valid") | ((kind == "flat") & F.col("columns").isNotNull()), F.lit("last_data_update")),
+        F.when(~F.col("valid") | (kind == "error"), F.lit("last_error"))))
+    updates = files.select(*LEDGER_KEY, F.explode(outcomes).alias("field"), F.col("modified").alias("value"))
+    package = ["study", "package", "version"]
+    judged = files.where(F.col("valid").isNotNull())
+    merged_at = judged.groupBy(*package).agg(F.max("modified").alias("value"))
+    merged = (judged.where("valid").select(*LEDGER_KEY).distinct().join(merged_at, package)
+              .select(*LEDGER_KEY, F.lit("last_aggregation").alias("field"), "value"))
+    return updates.unionByName(merged)
+
+
+def as_deltas(updates: DataFrame, sent_at: Column, after: int = 0) -> DataFrame:
+    """Status updates (key, field, value) as numbered deltas, in order of their value.
+
+    ``seq`` follows the order over all tasks without passing rows through one of them: rows
+    are dealt by ranges of the order, and a task's number is the upper part of its rows'
+    ``seq``. Numbers start beyond ``after``, the greatest of the ledger so far; there are gaps.
+    """
+    order = ["value", *LEDGER_KEY, "field"]
+    return (updates.repartitionByRange(*order).sortWithinPartitions(*order)
+            .select((F.monotonically_increasing_id() + F.lit(after + 1)).alias("seq"), sent_at.alias("sent_at"),
+                    *LEDGER_KEY, "field", "value"))
+
+
 def earliest_batch_site(batches: DataFrame) -> DataFrame:
     """One row: the site of the earliest upload batch (upload time, then upload id)."""
     return batches.agg(

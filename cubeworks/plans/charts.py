@@ -16,7 +16,8 @@ from cubeworks.functions.predicates import (
     NULL_PREDICATES, NUMERIC_PREDICATES, Filter,
 )
 from cubeworks.operators import chart as chart_ops
-from cubeworks.plans.uploads import published_store, read_aggregate
+from cubeworks.plans.served import served_aggregate
+from cubeworks.plans.uploads import published_store
 
 ENCOUNTERS = ("core", "count_encounter", "003")
 DIAGNOSES = ("core", "count_dx", "003")
@@ -26,7 +27,7 @@ def package_aggregate(spark: SparkSession, base_dir: str, package=ENCOUNTERS,
                       kind: str = "cube") -> DataFrame:
     """The published aggregate of one package version (study, package, version)."""
     study, name, version = package
-    agg = read_aggregate(spark, published_store(spark, base_dir), kind)
+    agg = served_aggregate(spark, published_store(spark, base_dir), kind)
     return (agg.where((F.col("study") == study) & (F.col("package") == name)
                       & (F.col("version") == version))
             .drop("study", "package", "version"))

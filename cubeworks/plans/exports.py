@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cubeworks.operators import catalog as catalog_ops
 from cubeworks.operators.merge import order_for_export
-from cubeworks.plans.uploads import published_store, read_aggregate
+from cubeworks.plans.served import served_aggregate
+from cubeworks.plans.uploads import published_store
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import exports as sink
 from cubeworks.sources.tables import ENCOUNTER_DIMS
@@ -18,7 +19,7 @@ EXPORT_COLUMNS = ["cnt"] + ENCOUNTER_DIMS + ["site"]
 
 def _table(spark: SparkSession, base_dir: str, table_id: str, kind: str = "cube") -> DataFrame:
     study, package, version = table_id.split("__")
-    agg = read_aggregate(spark, published_store(spark, base_dir), kind)
+    agg = served_aggregate(spark, published_store(spark, base_dir), kind)
     _, dims = FAMILIES[kind]
     return (agg.where((F.col("study") == study) & (F.col("package") == package)
                       & (F.col("version") == version))
@@ -68,7 +69,7 @@ def export_study_bundle(spark: SparkSession, base_dir: str, study: str = "core",
     """
     store = published_store(spark, base_dir)
     out = out_dir or new_run_dir(spark, "bundles")
-    families = {k: read_aggregate(spark, store, k).where(F.col("study") == study)
+    families = {k: served_aggregate(spark, store, k).where(F.col("study") == study)
                 for k in FAMILIES}
     versions = None
     for agg in families.values():

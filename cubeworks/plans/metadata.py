@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubeworks.operators import catalog as catalog_ops
 from cubeworks.operators import ledger, manifests
@@ -11,17 +12,47 @@ from cubeworks.plans.uploads import published_workspace
 from cubeworks.plans.workspace import Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
-from cubeworks.sources.tables import Tables
+from cubeworks.sources.tables import SCHEMAS, Tables
 
 LEDGER_COLUMNS = ledger.LEDGER_KEY + ledger.LEDGER_FIELDS
 PERIOD_COLUMNS = ["site", "study", "version", "earliest_date", "latest_date", "last_data_update"]
 
 
-def fold_upload_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+def folded_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The upload status ledger folded from all deltas."""
     return ledger.fold_ledger(Tables(spark, base_dir).ledger_deltas)
 
 
+def fold_upload_ledger(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The upload status ledger, written to ``store`` as a table and as JSON per site."""
+    store = publish_ledger(spark, base_dir, store or new_run_dir(spark, "ledger"))
+    return spark.read.parquet(f"{store}/ledger")
+
+
+def upload_to_ledger(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Route and validate every stored object, and fold the outcomes into the stored ledger.
+
+    A run adds its updates to ``ledger_deltas/`` in ``store``, as partition ``after`` the last
+    one folded before, and writes the ledger ``upto`` its own last one. The newest ledger is the
+    starting point of the next run; none counts as empty.
+    """
+    ws = Workspace(spark, base_dir)
+    store = store or new_run_dir(spark, "upload-ledger")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ledger.LEDGER_KEY]
+                          + [T.StructField(c, T.TimestampType()) for c in ledger.LEDGER_FIELDS]
+                          + [T.StructField("upto", T.LongType())])
+    stored = sink.if_present(lambda: spark.read.schema(schema).parquet(f"{store}/ledger"), spark, schema)
+    last = stored.agg(F.max("upto")).first()[0] or 0
+    updates = ledger.as_deltas(ledger.upload_updates(ws.routed, ws.validated), F.current_timestamp(), last)
+    sink.write_table(updates.withColumn("after", F.lit(last)), f"{store}/ledger_deltas", ["after"])
+    deltas = spark.read.schema(SCHEMAS["ledger_deltas"]).parquet(f"{store}/ledger_deltas/after={last}")
+    upto = deltas.agg(F.max("seq")).first()[0] or last
+    folded = ledger.update_ledger(stored.where(F.col("upto") == last).drop("upto"), deltas)
+    sink.write_table(folded.withColumn("upto", F.lit(upto)), f"{store}/ledger", ["upto"])
+    return (spark.read.schema(schema).parquet(f"{store}/ledger").where(F.col("upto") == upto)
+            .drop("upto", "deleted"))
+
+
 def first_uploader(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: the site of the earliest upload batch, the default lookup site."""
     return ledger.earliest_batch_site(Tables(spark, base_dir).upload_batches)
@@ -32,7 +63,7 @@ def upload_status(spark: SparkSession, base_dir: str, site: str | None = None,
                   version: str | None = None) -> DataFrame:
     """Ledger rows of one site (default: the earliest uploader), optionally narrowed."""
     lookup = None if site is not None else first_uploader(spark, base_dir)
-    return ledger.by_key_prefix(fold_upload_ledger(spark, base_dir), lookup, site=site,
+    return ledger.by_key_prefix(folded_ledger(spark, base_dir), lookup, site=site,
                                 study=study, package=package, version=version)
 
 
@@ -94,9 +125,10 @@ def profile_columns_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rebuild_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile and total of every published table, recomputed from data."""
-    return published_workspace(spark, base_dir).profiles.select(
-        "table_id", "column", "type", "distinct_values_count", "total")
+    """Profile and total of every published table, recomputed from the tables' own rows."""
+    rebuilt = published_workspace(spark, base_dir).computed_profiles()
+    written = sink.write_table(rebuilt, f"{new_run_dir(spark, 'profiles')}/profiles")
+    return spark.read.parquet(written).select("table_id", "column", "type", "distinct_values_count", "total")
 
 
 def build_package_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,7 +195,7 @@ def find_studies(spark: SparkSession, base_dir: str, study: str = "core",
 
 def publish_ledger(spark: SparkSession, base_dir: str, store: str) -> str:
     """Write the folded ledger as a table and as one nested JSON document per site."""
-    table = sink.write_table(fold_upload_ledger(spark, base_dir), f"{store}/ledger")
+    table = sink.write_table(folded_ledger(spark, base_dir), f"{store}/ledger")
     sink.write_nested_json(spark.read.parquet(table), f"{store}/ledger_json", "site",
                            ["study", "package", "version"], ledger.LEDGER_FIELDS)
     return store

@@ -672,7 +672,30 @@ FROM per_batch
 """
 
 # Query name -> SQL restating its result.
+# Status updates of every processing outcome, folded: each time is the greatest one.
+LEDGER_FROM_UPLOADS_SQL = f"""
+WITH {_VALIDATED_CTE},
+judged AS (
+  SELECT r.site, r.study, r.package, r.version, r.kind, r.modified, r."columns",
+         v.file_id IS NOT NULL AS is_cube, v.reason IS NULL AS valid
+  FROM routed_kind r LEFT JOIN validated v USING (file_id)
+  WHERE r.kind IN ('meta', 'flat', 'cube', 'annotated_cube', 'error') AND r.filename IS NOT NULL
+),
+merged AS (
+  SELECT study, package, version, max(modified) AS merged_at
+  FROM judged WHERE is_cube GROUP BY ALL
+)
+SELECT site, study, package, version, max(modified) AS last_upload,
+       max(modified) FILTER ((is_cube AND valid) OR (kind = 'flat' AND "columns" IS NOT NULL))
+         AS last_data_update,
+       CASE WHEN bool_or(is_cube AND valid) THEN any_value(merged_at) END AS last_aggregation,
+       max(modified) FILTER ((is_cube AND NOT valid) OR kind = 'error') AS last_error
+FROM judged LEFT JOIN merged USING (study, package, version)
+GROUP BY site, study, package, version
+"""
+
 BY_QUERY = {
+    "upload_to_ledger": LEDGER_FROM_UPLOADS_SQL,
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,
     "unpack_members": UNPACKED_MEMBERS_SQL,
     "expected_outputs": EXPECTED_OUTPUTS_SQL,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cubeworks.operators import chart as chart_ops
 from cubeworks.operators.merge import order_for_export
 from cubeworks.plans.exports import EXPORT_COLUMNS
-from cubeworks.plans.uploads import publish_uploads, read_aggregate
+from cubeworks.plans.served import served_aggregate
+from cubeworks.plans.uploads import publish_uploads
 from cubeworks.plans.workspace import Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import exports as export_sink
@@ -17,7 +18,7 @@ from cubeworks.sources.tables import ENCOUNTER_DIMS
 
 def _published_package(spark: SparkSession, store: str, study: str, package: str,
                        version: str) -> DataFrame:
-    agg = read_aggregate(spark, store, "cube")
+    agg = served_aggregate(spark, store, "cube")
     return agg.where((F.col("study") == study) & (F.col("package") == package)
                      & (F.col("version") == version))
 

@@ -9,7 +9,8 @@ under one store folder:
 * ``aggregates/<family>/study=/package=/version=/``  one partition per package version,
   replaced as a whole on rewrite (dynamic partition overwrite)
 * ``profiles/``, ``catalog/``, ``catalog_json/``  column profiles and the package list
-* ``ledger_deltas/``   ``last_error`` and ``last_aggregation`` status deltas
+* ``ledger_deltas/``   numbered status updates of every processing outcome
+* ``aggregate_index/``, ``served/``  where each aggregate lies, and the version that is served
 
 Inputs are never modified. Files are immutable; processing state is a column.
 """
@@ -25,53 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeworks.operators import flat as flat_ops
+from cubeworks.operators import ledger
 from cubeworks.operators import merge as merge_ops
 from cubeworks.operators import routing
+from cubeworks.plans.served import (FAMILY_NAMES, aggregate_index, read_aggregate, serve,
+                                    served_aggregate, served_version)
 from cubeworks.plans.workspace import FAMILIES, Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
 from cubeworks.sources.tables import SCHEMAS
 
-FAMILY_NAMES = {"cube": "encounter", "annotated_cube": "diagnosis"}
-
-
-def aggregate_schema(kind: str) -> T.StructType:
-    """Schema of a written aggregate, identity columns as text."""
-    table, dims = FAMILIES[kind]
-    cells = {f.name: f for f in SCHEMAS[table].fields}
-    fields = [T.StructField("site", T.StringType()), T.StructField("cnt", T.LongType())]
-    fields += [cells[d] for d in dims]
-    fields += [T.StructField("_level", T.IntegerType())]
-    fields += [T.StructField(c, T.StringType()) for c in ("study", "package", "version")]
-    return T.StructType(fields)
-
-
-def read_aggregate(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """A written aggregate family; the explicit schema keeps versions such as ``099``."""
-    _, dims = FAMILIES[kind]
-    df = spark.read.schema(aggregate_schema(kind)).parquet(
-        f"{store}/aggregates/{FAMILY_NAMES[kind]}")
-    return df.select("study", "package", "version", "site", "cnt", *dims, "_level")
-
-
-def aggregation_deltas(contributions: DataFrame) -> DataFrame:
-    """A ``last_aggregation`` delta per contributing site and package version, stamped
-    with the newest upload time that went into the aggregate."""
-    newest = contributions.groupBy("study", "package", "version").agg(
-        F.max("uploaded_at").alias("value"))
-    return (contributions.select("site", "study", "package", "version")
-            .join(newest, ["study", "package", "version"])
-            .select("site", "study", "package", "version",
-                    F.lit("last_aggregation").alias("field"), "value"))
-
-
-def error_deltas(validated: DataFrame) -> DataFrame:
-    """A ``last_error`` delta per invalid cube file, stamped with its upload time."""
-    return (validated.where(~F.col("valid"))
-            .select("site", "study", "package", "version",
-                    F.lit("last_error").alias("field"), F.col("uploaded_at").alias("value")))
-
-
 def upload_states(validated: DataFrame, contributions: DataFrame) -> DataFrame:
     """Every valid cube file, ``current`` if it feeds an aggregate, else ``superseded``."""
     current = contributions.select("file_id").withColumn("is_current", F.lit(True))
@@ -105,7 +69,7 @@ def publish_uploads(ws: Workspace, store: str) -> str:
     ws.pin(contributions=spark.read.parquet(
         sink.write_table(ws.contributions, f"{store}/contributions")))
     _ = ws.contribution_rows
-    deltas = error_deltas(ws.validated).unionByName(aggregation_deltas(ws.contributions))
+    deltas = ledger.as_deltas(ledger.upload_updates(routed, ws.validated), F.current_timestamp())
     concurrently(
         lambda: sink.write_table(routing.routing_errors(routed), f"{store}/routing_errors"),
         lambda: sink.write_table(ws.validated.where(~F.col("valid")), f"{store}/quarantine"),
@@ -115,6 +79,7 @@ def publish_uploads(ws: Workspace, store: str) -> str:
         lambda: publish_flat_tables(ws, store),
         *[(lambda k=kind: _write_family(ws, store, k)) for kind in FAMILY_NAMES],
     )
+    sink.write_table(aggregate_index(ws.contributions, store), f"{store}/aggregate_index")
     for kind in FAMILY_NAMES:
         ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
     ws.pin(flat_rows=read_flat_rows(spark, store))
@@ -130,7 +95,7 @@ def publish_uploads(ws: Workspace, store: str) -> str:
     sink.write_nested_json(spark.read.parquet(f"{store}/study_catalog"),
                            f"{store}/study_catalog_json", "study",
                            ["version", "stage", "table_name"], ["description", "total"])
-    return store
+    return serve(spark, store, store, store)
 
 
 def publish_flat_tables(ws: Workspace, store: str) -> str:
@@ -150,34 +115,37 @@ def read_flat_rows(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{store}/flat")
 
 
-def published_workspace(spark: SparkSession, base_dir: str) -> Workspace:
-    """A workspace whose derived tables are the ones published from ``base_dir``."""
-    store = published_store(spark, base_dir)
+def served_workspace(spark: SparkSession, base_dir: str, store: str) -> Workspace:
+    """A workspace whose derived tables are the ones that ``store`` serves now."""
+    now = served_version(spark, store)
     ws = Workspace(spark, base_dir)
-    ws.pin(routed=spark.read.parquet(f"{store}/routed"),
-           validated=spark.read.parquet(f"{store}/validated"),
-           contributions=spark.read.parquet(f"{store}/contributions"),
-           flat_rows=read_flat_rows(spark, store),
-           profiles=spark.read.parquet(f"{store}/profiles"),
-           catalog=spark.read.parquet(f"{store}/catalog"),
-           study_catalog=spark.read.parquet(f"{store}/study_catalog"))
+    ws.pin(routed=spark.read.parquet(f"{now['base']}/routed"),
+           flat_rows=read_flat_rows(spark, now["base"]),
+           **{name: spark.read.parquet(f"{now['folder']}/{name}")
+              for name in ("validated", "contributions", "profiles", "catalog", "study_catalog")})
     for kind in FAMILY_NAMES:
-        ws.pin(**{f"merged_{kind}": read_aggregate(spark, store, kind).drop("_level")})
+        ws.pin(**{f"merged_{kind}": served_aggregate(spark, store, kind).drop("_level")})
     return ws
 
 
-_PUBLISHED: dict[tuple[str, str], str] = {}
+def published_workspace(spark: SparkSession, base_dir: str) -> Workspace:
+    """A workspace whose derived tables are the ones published from ``base_dir``."""
+    return served_workspace(spark, base_dir, published_store(spark, base_dir))
+
+
+_PUBLISHED: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
 def published_store(spark: SparkSession, base_dir: str) -> str:
-    """The store published from ``base_dir`` in this application, publishing it once.
+    """The store published from ``base_dir``, published again once new objects have landed.
 
     Dashboard requests (charts, exports, profiles, catalogs) then read the written
     tables; a chart reads one package version's partition and, through ``_level``, only
     the row groups of its level.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
+    landed = Workspace(spark, base_dir).objects.agg(F.count("*"), F.max("modified")).first()
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), *landed)
     with _LOCK:
         if key not in _PUBLISHED:
             store = new_run_dir(spark, "publish")

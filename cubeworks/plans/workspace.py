@@ -138,23 +138,27 @@ class Workspace:
             out = prof if out is None else out.unionByName(prof)
         return out
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """Profile and total of every published table, aggregates and flat tables."""
+    def profiles_of_aggregates(self) -> DataFrame:
+        """Profile and total of every merged aggregate, computed from its rows."""
         parts = []
         for kind, (_, dims) in FAMILIES.items():
             agg = self._with_table_id(self.merged(kind))
             prof = profile_ops.profile_columns(agg, "table_id", ["cnt", "site"] + list(dims))
-            parts.append(prof.join(profile_ops.table_totals(agg, "table_id", "cnt"), "table_id")
-                         .withColumn("table_kind", F.lit("aggregate")))
+            parts.append(prof.join(profile_ops.table_totals(agg, "table_id", "cnt"), "table_id"))
+        return parts[0].unionByName(parts[1]).withColumn("table_kind", F.lit("aggregate"))
+
+    def computed_profiles(self) -> DataFrame:
+        """Profile and total of every aggregate and current flat table, from their rows."""
         flats = self.flat_rows
         prof = profile_ops.profile_columns(flats, "table_id", FLAT_COLUMNS)
-        parts.append(prof.join(profile_ops.table_totals(flats, "table_id", None), "table_id")
-                     .withColumn("table_kind", F.lit("flat")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.profiles_of_aggregates().unionByName(
+            prof.join(profile_ops.table_totals(flats, "table_id", None), "table_id")
+            .withColumn("table_kind", F.lit("flat")))
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Profile and total of every published table, aggregates and flat tables."""
+        return self.computed_profiles()
 
     @cached_property
     def published_tables(self) -> DataFrame:

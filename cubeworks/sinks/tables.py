@@ -8,10 +8,12 @@ distributed job, nothing passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -27,13 +29,11 @@ def write_aggregate(aggregate: DataFrame, path: str,
                     identity: Sequence[str] = ("study", "package", "version")) -> str:
     """Write merged aggregates, one partition per package version, rows grouped by level.
 
-    No extra shuffle: each task keeps the aggregation's hash partitioning (spread over
-    every cell key, so a large package version or level is split over many tasks) and
-    sorts its rows by package version and ``_level``. The sort is also the order the
-    partitioned writer needs, and it clusters ``_level`` inside each file so a chart's
-    level filter skips row groups through Parquet statistics.
+    Rows are rebalanced by package version first, so the number of files follows the size of
+    the data: a small aggregate is one file, a large one is split over several tasks. Inside each file rows are sorted by ``_level``, so a chart's level filter skips
+    row groups through Parquet statistics.
     """
-    ordered = aggregate.sortWithinPartitions(*identity, "_level")
+    ordered = aggregate.hint("rebalance", *identity).sortWithinPartitions(*identity, "_level")
     return write_table(ordered, path, identity)
 
 
@@ -41,6 +41,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def if_present(read: Callable[[], DataFrame], spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """What ``read`` reads, or no rows of ``schema`` where nothing was written yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_nested_json(df: DataFrame, path: str, top_key: str, levels: Sequence[str],
                       leaf_columns: Sequence[str]) -> str:
     """Write a table as nested JSON documents, one line per ``top_key`` value.

@@ -28,7 +28,7 @@ from cubeworks.operators import ledger as ledger_ops
 from cubeworks.operators import merge as merge_ops
 from cubeworks.operators.completeness import ON_TIME_SECONDS
 from cubeworks.operators.routing import COMPLETENESS_KINDS, route_objects
-from cubeworks.plans.uploads import FAMILY_NAMES, read_aggregate
+from cubeworks.plans.served import FAMILY_NAMES, read_aggregate
 from cubeworks.plans.workspace import FAMILIES, Workspace
 from cubeworks.sinks import tables as sink
 from cubeworks.sources.tables import SCHEMAS

@@ -138,12 +138,19 @@ def test_period_updates_only_changed_keys(spark, small_dir, scratch):
     assert spark.read.parquet(f"{scratch}/b/period_updates").count() == 0
 
 
-def test_drop_and_retract_write_their_tables(spark, small_dir, scratch):
-    from cubeworks.plans import maintenance
-    left = maintenance.drop_aggregates(spark, small_dir, store=f"{scratch}/d")
-    dropped = {r.id for r in spark.read.parquet(f"{scratch}/d/dropped").collect()}
-    assert all(i.startswith("resp_watch__") and i.endswith("__099") for i in dropped)
-    assert not dropped & {r.id for r in left.collect()}
+def test_dropped_tables_are_served_no_more(spark, small_dir, scratch):
+    from cubeworks.plans import maintenance, served
+    from cubeworks.plans.uploads import published_store
+    published = published_store(spark, small_dir)
+    store = served.fork(spark, published, "test")
+    left = maintenance.drop_aggregates(spark, small_dir, store=store)
+
+    def rows(where):
+        return sum(served.served_aggregate(spark, where, kind)
+                   .where("study = 'resp_watch' and version = '099'").count() for kind in served.FAMILY_NAMES)
+
+    assert rows(published) > 0 and rows(store) == 0
+    assert left.where("site is null and study = 'resp_watch' and version = '099'").isEmpty()
     rest = maintenance.retract_periods(spark, small_dir, store=f"{scratch}/p")
     assert rest.count() == spark.read.parquet(f"{scratch}/p/periods").count()
 
