@@ -1,15 +1,20 @@
 """Building a site cube from row-level data, the input a site uploads.
 
 Each dimension's missing values become the sentinel text first, so that NULL in the
-result means only "rolled up". The roll-up is Spark's ``cube`` (every subset of the
-dimensions) or an explicit list of grouping sets, since a cube over many dimensions
-has 2^N levels. Optional small-cell suppression drops cells under a minimum count, as
-sites do before uploading.
+result means only "rolled up". The levels are all subsets of the dimensions or an explicit
+list of grouping sets, since N dimensions have 2^N of them. Optional small-cell suppression
+drops cells under a minimum count, as sites do before uploading.
+
+Distinct subjects can't be rolled up from finer counts, and counting them level by level would
+shuffle every record once per level. Instead each subject's distinct cells are gathered once and
+rolled up to all levels on the spot; what is left to count are a subject's cells, which need
+no comparing and are summed before they are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +22,47 @@ from pyspark.sql import functions as F
 from cubeworks import SENTINEL
 
 
+def levels_of(dims: Sequence[str]) -> list[tuple[str, ...]]:
+    """All subsets of ``dims``, the whole set first."""
+    return [kept for n in range(len(dims), -1, -1) for kept in combinations(dims, n)]
+
+
+def count_subjects(rows: DataFrame, subject: str, dims: Sequence[str], levels: Sequence[Sequence[str]],
+                   by: Sequence[str] = (), measure: str = "cnt") -> DataFrame:
+    """Distinct ``subject`` values per cell of every level, separately for each value of ``by``.
+
+    Rows without a subject are left out. A subject's cells fit in one row, as there are no more
+    of them than cells in the finest level, however many rows it has.
+    """
+    cells = (rows.where(F.col(subject).isNotNull()).groupBy(*by, subject)
+             .agg(F.collect_set(F.struct(*dims)).alias("cells")))
+
+    def level(kept: Sequence[str]):
+        return F.array_distinct(F.transform("cells", lambda cell: F.struct(
+            F.lit(",".join(kept)).alias("level"),
+            *[(cell[d] if d in kept else F.lit(None).cast(rows.schema[d].dataType)).alias(d) for d in dims])))
+
+    rolled = cells.select(*by, F.explode(F.concat(*map(level, levels))).alias("cell")).select(*by, "cell.*")
+    return (rolled.groupBy(*by, "level", *dims).agg(F.count("*").alias(measure))
+            .select(*by, measure, *dims))
+
+
 def build_cube(rows: DataFrame, dims: Sequence[str], distinct_of: str | None = None,
                grouping_sets: Sequence[Sequence[str]] | None = None,
                min_cell: int | None = None, measure: str = "cnt",
                sentinel: str = SENTINEL) -> DataFrame:
-    """``cnt`` plus the dimensions: rows counted (or distinct ``distinct_of`` values)
-    per roll-up level."""
+    """``cnt`` plus the dimensions: rows counted (or distinct non-null ``distinct_of``
+    values) per roll-up level."""
     filled = rows.select(
         *[F.coalesce(F.col(d).cast("string"), F.lit(sentinel)).alias(d) for d in dims],
         *([F.col(distinct_of)] if distinct_of else []))
-    grouped = (filled.groupingSets([list(s) for s in grouping_sets], *dims) if grouping_sets
-               else filled.cube(*dims))
-    count = F.count_distinct(distinct_of) if distinct_of else F.count(F.lit(1))
-    out = grouped.agg(count.cast("long").alias(measure)).select(measure, *dims)
+    if distinct_of:
+        levels = grouping_sets if grouping_sets is not None else levels_of(dims)
+        out = count_subjects(filled, distinct_of, dims, levels, measure=measure)
+    else:
+        grouped = (filled.groupingSets([list(s) for s in grouping_sets], *dims) if grouping_sets
+                   else filled.cube(*dims))
+        out = grouped.agg(F.count("*").alias(measure)).select(measure, *dims)
     if min_cell is not None:
         out = out.where(F.col(measure) >= min_cell)
     return out

@@ -8,6 +8,8 @@ compare each Spark job with an independent statement of the same result.
 
 from __future__ import annotations
 
+from cubeworks.plans.site_cubes import ORDER_CUBES_SQL
+
 # Routing of every stored object: identity from a well-formed path, kind by the first
 # matching filename rule, action by kind.
 _ROUTED_CTE_TEMPLATE = """
@@ -695,6 +697,7 @@ GROUP BY site, study, package, version
 """
 
 BY_QUERY = {
+    "build_site_cubes": ORDER_CUBES_SQL,
     "upload_to_ledger": LEDGER_FROM_UPLOADS_SQL,
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,
     "unpack_members": UNPACKED_MEMBERS_SQL,

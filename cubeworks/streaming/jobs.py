@@ -137,16 +137,17 @@ def ledger_table(spark: SparkSession, store: str) -> DataFrame:
 
 # -- dedup -----------------------------------------------------------------------------
 def start_dedup_stream(deltas: DataFrame, out_path: str, checkpoint: str,
-                       window: int = 1_000_000, available_now: bool = True) -> StreamingQuery:
+                       window: int = 100_000_000_000, available_now: bool = True) -> StreamingQuery:
     """Drop verbatim repeats of status deltas, keeping each distinct row once.
 
-    Time is counted in arrivals: ``seq`` numbers them, so a delta is never dropped for an old
-    ``sent_at``. State is kept for the last ``window`` arrivals, which must cover how far
-    apart repeats arrive and how far out of order the source delivers them. The file sink
+    Event time is ``seq``, which grows with arrival, so a delta is never dropped for an old
+    ``sent_at``. A delta is remembered until ``seq`` has grown by ``window``; that must cover how
+    far apart repeats arrive and how far out of order the source delivers them. Where ``seq``
+    counts hundredths of a microsecond, the default is about a quarter of an hour. The file sink
     with a checkpoint writes each row exactly once across restarts.
     """
-    arrived = deltas.withColumn("_arrival", F.timestamp_seconds("seq"))
-    unique = (arrived.withWatermark("_arrival", f"{window} seconds")
+    arrived = deltas.withColumn("_arrival", F.timestamp_micros("seq"))
+    unique = (arrived.withWatermark("_arrival", f"{window} microseconds")
               .dropDuplicatesWithinWatermark().drop("_arrival"))
     writer = (unique.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))

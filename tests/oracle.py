@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["site_directory", "upload_batches", "stored_objects", "encounter_cells",
-          "diagnosis_cells", "flat_rows", "period_rows", "manifest_files", "ledger_deltas"]
+          "diagnosis_cells", "flat_rows", "period_rows", "manifest_files", "ledger_deltas",
+          "region", "nation", "customer", "orders", "lineitem"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -141,6 +141,26 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch):
         {a, b, late, (2, t, *key, "last_upload", None), *more, old})
 
 
+def test_dedup_stream_takes_large_numbers_and_restarts(spark, scratch):
+    schema, t = SCHEMAS["ledger_deltas"], dt.datetime(2025, 1, 1)
+
+    def delta(n):  # numbered like arrivals at hundredths of a microsecond, minutes apart
+        return (173_606_631_020_531_200 + n * 6_000_000_000, t, "s", "st", "pk", "001", "last_upload", t)
+
+    batches = [[delta(n), delta(n), delta(n - 1)] for n in range(6)]
+
+    def run():
+        jobs.start_dedup_stream(_stream(spark, schema, f"{scratch}/feed"), f"{scratch}/out",
+                                f"{scratch}/ck").awaitTermination()
+        return sorted(map(tuple, spark.read.schema(schema).parquet(f"{scratch}/out").collect()))
+
+    _write_feed(spark, batches[:3], schema, f"{scratch}/feed")
+    assert run() == [delta(n) for n in range(-1, 3)]
+    for n, rows in enumerate(batches[3:], 3):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/feed/later-{n}")
+    assert run() == [delta(n) for n in range(-1, 6)]
+
+
 def test_union_sites_casts_and_refuses_missing_columns(spark):
     import pytest
     from pyspark.sql import types as T

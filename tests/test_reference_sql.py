@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from cubeworks.plans import charts, exports, maintenance, metadata, service, uploads_queries
+from cubeworks.plans import (charts, exports, maintenance, metadata, service, site_cubes,
+                             uploads_queries)
 from cubeworks.plans.reference_sql import BY_QUERY
 from oracle import compare, duck
 
-MODULES = [uploads_queries, metadata, charts, exports, maintenance, service]
+MODULES = [uploads_queries, metadata, charts, exports, maintenance, service, site_cubes]
 # Stream queries run from feeds built outside the library; they are compared there.
 STREAMED = {"stream_merge_aggregates", "stream_upload_ledger", "stream_dedup_deltas",
             "stream_upload_completeness"}
