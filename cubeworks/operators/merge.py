@@ -1,10 +1,9 @@
 """Cross-site merge of count cubes.
 
-Each chosen file's rows are counted twice, once under the file's site and once under
-``site = NULL`` (all sites), then ``cnt`` is summed per key. ``GROUPING SETS`` does both
-in one scan and one shuffle with map-side partial sums; rolled-up (NULL) dimensions
-stay NULL and group together, and the grouping id keeps data NULLs apart from the
-all-sites roll-up. Stored subtotals are never recomputed from finer rows.
+The chosen files' rows are shuffled once, on their cell without the site. Both sums then need
+no further exchange: ``cnt`` per site, and from those sums the all-sites rows (``site``
+null). Rolled-up (NULL) dimensions stay NULL and group together. Stored subtotals are never
+recomputed from finer rows.
 """
 
 from __future__ import annotations
@@ -70,12 +69,11 @@ def union_sites(frames: Sequence[DataFrame], schema) -> DataFrame:
 def merge_cubes(tagged: DataFrame, dims: Sequence[str], measure: str = "cnt",
                 keys: Sequence[str] = KEY_PREFIX) -> DataFrame:
     """Sum ``measure`` per package version, site (and all sites) and dimensions."""
-    group_cols = list(keys) + ["site"] + list(dims)
-    merged = (tagged.groupingSets(
-        [list(keys) + ["site"] + list(dims), list(keys) + list(dims)],
-        *group_cols,
-    ).agg(F.sum(measure).cast("long").alias(measure)))
-    return merged.select(*keys, "site", measure, *dims)
+    cell = [*keys, *dims]
+    total = F.sum(measure).cast("long").alias(measure)
+    sites = tagged.repartition(*cell).groupBy(*cell, "site").agg(total)
+    everyone = sites.groupBy(*cell).agg(total).withColumn("site", F.lit(None).cast(tagged.schema["site"].dataType))
+    return sites.unionByName(everyone).select(*keys, "site", measure, *dims)
 
 
 def with_level(aggregate: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -27,12 +27,16 @@ def test_all_sites_row_is_sum_of_sites_and_order_free(spark):
     assert sorted(map(tuple, flipped.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
 
 
-def test_merge_plan_has_one_aggregation_shuffle(spark):
+def test_merge_shuffles_the_rows_once(spark):
     rows = [("s", "p", "1", "x", 3, "u", "v")]
-    plan = merge.merge_cubes(_tagged(spark, rows), ["a", "b"])._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "Expand" in plan
+    merged = merge.merge_cubes(_tagged(spark, rows), ["a", "b"])
+    assert merged.count() == 2
+    merged.collect()
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The all-sites sums read the shuffle of the sites' sums again, and need none of their own.
+    assert plan.count("+- Exchange hashpartitioning") == 1
+    assert plan.count("ReusedExchange") == 1
+    assert "Expand" not in plan
 
 
 def test_chart_pushes_level_filters_to_scan(spark, scratch):
@@ -194,5 +198,5 @@ def test_merge_never_broadcasts_the_cell_table(spark, data_root):
     ws = Workspace(spark, os.path.join(data_root, "sf0.1"))
     for kind, table in (("cube", "encounter_cells"), ("annotated_cube", "diagnosis_cells")):
         plan = ws.merged(kind)._jdf.queryExecution().executedPlan().toString()
-        assert "Expand" in plan
+        assert plan.count("hashpartitioning(study") == 2  # one shuffle, read twice
         assert all(table not in sub for sub in _broadcast_subtrees(plan))
