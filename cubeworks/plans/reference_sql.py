@@ -741,6 +741,7 @@ BY_QUERY = {
     "export_aggregate_json": EXPORTED_ENCOUNTER_RECORDS_SQL,
     "upload_to_chart": CHART_COUNTS_SQL,
     "upload_to_export": EXPORTED_ENCOUNTERS_SQL,
+    "stream_upload_to_catalog": PACKAGE_CATALOG_SQL,
     "stream_merge_aggregates": MERGED_ENCOUNTERS_SQL,
     "stream_upload_ledger": UPLOAD_LEDGER_SQL,
     "stream_dedup_deltas": DISTINCT_DELTAS_SQL,

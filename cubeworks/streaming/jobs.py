@@ -1,6 +1,5 @@
 """Structured Streaming twins of the batch jobs.
 
-* ``start_merge_stream``       uploaded objects -> refreshed aggregates (``foreachBatch``)
 * ``start_ledger_stream``      status deltas -> folded ledger (streaming ``max_by``, update mode)
 * ``start_dedup_stream``       status deltas -> deltas without verbatim repeats
 * ``start_completeness_stream`` batches and objects -> one ``complete``/``expired`` signal
@@ -19,90 +18,17 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cubeworks.functions import paths
 from cubeworks.operators import ledger as ledger_ops
-from cubeworks.operators import merge as merge_ops
 from cubeworks.operators.completeness import ON_TIME_SECONDS
-from cubeworks.operators.routing import COMPLETENESS_KINDS, route_objects
-from cubeworks.plans.served import FAMILY_NAMES, read_aggregate
-from cubeworks.plans.workspace import FAMILIES, Workspace
-from cubeworks.sinks import tables as sink
-from cubeworks.sources.tables import SCHEMAS
+from cubeworks.operators.routing import COMPLETENESS_KINDS
 
 EXPIRY_SECONDS = 600
 
 
-# -- merge -----------------------------------------------------------------------------
-def _refresh_aggregates(spark: SparkSession, base_dir: str, store: str):
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        # Record this micro-batch's arrivals under its own id: a retry rewrites the same
-        # partition with the same rows.
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{store}/received"))
-        schema = T.StructType(SCHEMAS["stored_objects"].fields
-                              + [T.StructField("batch_id", T.LongType())])
-        received = (spark.read.schema(schema)
-                    .parquet(f"{store}/received")
-                    .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        keys = ["study", "package", "version"]
-        touched = (route_objects(batch).where(F.col("kind").isin(*paths.CUBE_KINDS))
-                   .select(*keys).distinct())
-        # Validation and the choice of contributions are per package version, so the
-        # refresh only needs the objects of the package versions this batch touched.
-        relevant = (route_objects(received).join(touched, keys, "left_semi")
-                    .select(*received.columns))
-        ws = Workspace(spark, base_dir, relevant)
-        invalid = (ws.validated.where(~F.col("valid"))
-                   .join(touched, ["study", "package", "version"], "left_semi"))
-        sink.write_table(invalid.withColumn("batch_id", F.lit(batch_id)),
-                         f"{store}/quarantine", ["batch_id"])
-        for kind, family in FAMILY_NAMES.items():
-            _, dims = FAMILIES[kind]
-            fresh = ws.merged(kind).join(touched, ["study", "package", "version"], "left_semi")
-            # Dynamic partition overwrite replaces exactly the touched package versions.
-            sink.write_aggregate(merge_ops.with_level(fresh, dims), f"{store}/aggregates/{family}")
-        # Which touched package versions still have a contribution: one that lost its
-        # last valid file has nothing to overwrite its partition with, so readers use
-        # this log to leave it out.
-        live = (touched.join(ws.contributions.select("study", "package", "version").distinct()
-                             .withColumn("live", F.lit(True)), ["study", "package", "version"], "left")
-                .select("study", "package", "version",
-                        F.coalesce("live", F.lit(False)).alias("live"),
-                        F.lit(batch_id).alias("batch_id")))
-        sink.write_table(live, f"{store}/refresh_log", ["batch_id"])
-    return refresh
-
-
-def start_merge_stream(spark: SparkSession, objects: DataFrame, base_dir: str, store: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Refresh the aggregates of every package version a micro-batch of objects touches.
-
-    A re-upload replaces its site's contribution, because each refresh recomputes the
-    touched package versions from every object received so far; there is no watermark,
-    so late files are still merged.
-    """
-    writer = (objects.writeStream.foreachBatch(_refresh_aggregates(spark, base_dir, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def merged_encounters(spark: SparkSession, store: str) -> DataFrame:
-    """Current encounter aggregates written by the merge stream."""
-    log = spark.read.schema("study string, package string, version string, live boolean, "
-                            "batch_id long").parquet(f"{store}/refresh_log")
-    live = (log.groupBy("study", "package", "version")
-            .agg(F.max_by("live", "batch_id").alias("live")).where("live"))
-    return (read_aggregate(spark, store, "cube").drop("_level")
-            .join(live.select("study", "package", "version"), ["study", "package", "version"],
-                  "left_semi"))
-
-
 # -- ledger ----------------------------------------------------------------------------
 def _append_updates(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from oracle import compare, duck
 MODULES = [uploads_queries, metadata, charts, exports, maintenance, service, site_cubes]
 # Stream queries run from feeds built outside the library; they are compared there.
 STREAMED = {"stream_merge_aggregates", "stream_upload_ledger", "stream_dedup_deltas",
-            "stream_upload_completeness"}
+            "stream_upload_completeness", "stream_upload_to_catalog"}
 
 
 def job(name):
