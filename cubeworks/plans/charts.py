@@ -61,6 +61,12 @@ def chart_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return chart_ops.chart_totals(package_aggregate(spark, base_dir), "enc_class", "race")
 
 
+def chart_stratified_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """enc_class by known race, with totals over the races that pass the filter only."""
+    return chart_ops.chart_totals(package_aggregate(spark, base_dir), "enc_class", "race",
+                                  filters=[Filter("race", "isNotNone")])
+
+
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """enc_class by race nested per stratum, with row and total counts."""
     return chart_ops.chart_series(chart_totals(spark, base_dir))

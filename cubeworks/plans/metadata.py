@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cubeworks.functions.types import logical_type
 from cubeworks.operators import catalog as catalog_ops
-from cubeworks.operators import ledger, manifests
+from cubeworks.operators import ledger, manifests, profile
 from cubeworks.plans.uploads import published_workspace
 from cubeworks.plans.workspace import Workspace
 from cubeworks.session import new_run_dir
 from cubeworks.sinks import tables as sink
-from cubeworks.sources.tables import SCHEMAS, Tables
+from cubeworks.sources.tables import FLAT_COLUMNS, SCHEMAS, Tables
 
 LEDGER_COLUMNS = ledger.LEDGER_KEY + ledger.LEDGER_FIELDS
 PERIOD_COLUMNS = ["site", "study", "version", "earliest_date", "latest_date", "last_data_update"]
@@ -119,6 +120,22 @@ def profile_aggregate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return published_workspace(spark, base_dir).aggregate_profiles()
 
 
+def profile_flat_columns(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Profile and row count of every column of the current flat tables, empty ones included."""
+    ws = Workspace(spark, base_dir)
+    types = {f.name: logical_type(f.name, f.dataType) for f in SCHEMAS["flat_rows"].fields}
+    columns = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"))
+                                  for c in FLAT_COLUMNS])).alias("c")
+    found = profile.profile_columns(ws.flat_rows, "table_id", FLAT_COLUMNS).drop("type")
+    totals = profile.table_totals(ws.flat_rows, "table_id", None)
+    none = F.lit(0).cast("long")
+    profiles = (ws.current_flats.select("table_id", columns).select("table_id", "c.*")
+                .join(found, ["table_id", "column"], "left").join(totals, "table_id", "left")
+                .select("table_id", "column", "type", F.coalesce("distinct_values_count", none).alias("distinct_values_count"),
+                        F.coalesce("total", none).alias("total")))
+    return spark.read.parquet(sink.write_table(profiles, f"{store or new_run_dir(spark, 'flat-profiles')}/profiles"))
+
+
 def profile_columns_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column profiles of every merged aggregate with sketch-based distinct counts."""
     return published_workspace(spark, base_dir).aggregate_profiles(approx=True)

@@ -696,7 +696,41 @@ FROM judged LEFT JOIN merged USING (study, package, version)
 GROUP BY site, study, package, version
 """
 
+# Percentages refer to the strata that pass the filter.
+CHART_STRATIFIED_FILTERED_SQL = f"""
+SELECT stratum, value, cnt, CAST(sum(cnt) OVER (PARTITION BY value) AS BIGINT) AS total
+FROM ({CHART_STRATIFIED_SQL}) WHERE lower(stratum) <> '<none>'
+"""
+
+SITE_BUNDLE_SQL = f"""
+WITH {_PROFILE_CTE},
+both_kinds AS (
+  SELECT study, package, version, site, cnt FROM merged WHERE study = 'core'
+  UNION ALL SELECT study, package, version, site, cnt FROM merged_dx WHERE study = 'core'
+),
+top_version AS (
+  SELECT version FROM (SELECT DISTINCT version FROM both_kinds)
+  WHERE regexp_full_match(version, '[0-9]+')
+  ORDER BY length(ltrim(version, '0')) DESC, ltrim(version, '0') DESC, length(version) DESC LIMIT 1
+)
+SELECT study || '__' || package || '__' || version AS table_id, count(*) AS n_rows, max(cnt) AS total
+FROM both_kinds WHERE version = (SELECT version FROM top_version)
+  AND site = (SELECT site FROM contributions WHERE study = 'core' AND version = (SELECT version FROM top_version)
+              ORDER BY uploaded_at DESC, file_id DESC LIMIT 1)
+GROUP BY study, package, version
+"""
+
+FLAT_EXPORTS_SQL = f"""
+SELECT study || '__' || package || '__' || site || '__' || version AS table_id, resource, nullif(subgroup, '') AS subgroup,
+       CAST(numerator AS VARCHAR) AS numerator, CAST(denominator AS VARCHAR) AS denominator,
+       CAST(percentage AS VARCHAR) AS percentage
+FROM ({CURRENT_FLAT_ROWS_SQL})
+"""
+
 BY_QUERY = {
+    "chart_stratified_filtered": CHART_STRATIFIED_FILTERED_SQL,
+    "export_site_bundle": SITE_BUNDLE_SQL,
+    "export_flat_table": FLAT_EXPORTS_SQL,
     "build_site_cubes": ORDER_CUBES_SQL,
     "upload_to_ledger": LEDGER_FROM_UPLOADS_SQL,
     "ingest_upload_batches": ROUTED_OBJECTS_SQL,

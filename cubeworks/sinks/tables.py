@@ -51,23 +51,25 @@ def if_present(read: Callable[[], DataFrame], spark: SparkSession, schema: T.Str
         return spark.createDataFrame([], schema)
 
 
+def nest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold ``node`` into maps by ``keys``, from the last to the second; one row per first key.
+
+    Each level is folded with ``map_from_entries(collect_list(...))`` by its own groupBy, so a
+    document is built up from the leaves one level per shuffle.
+    """
+    for depth in range(len(keys) - 1, 0, -1):
+        entry = F.struct(F.coalesce(F.col(keys[depth]), F.lit("")).alias("k"), F.col("node").alias("v"))
+        df = df.groupBy(*keys[:depth]).agg(F.map_from_entries(F.collect_list(entry)).alias("node"))
+    return df
+
+
 def write_nested_json(df: DataFrame, path: str, top_key: str, levels: Sequence[str],
                       leaf_columns: Sequence[str]) -> str:
     """Write a table as nested JSON documents, one line per ``top_key`` value.
 
     Each line is ``{"<top_key>": ..., "doc": {level1: {level2: {... leaf fields}}}}``.
-    Each level is folded with ``map_from_entries(collect_list(...))`` by its own
-    groupBy, so a document is built up from the leaves one level per shuffle.
     """
-    keys = [top_key] + list(levels)
-    current = df.select(*keys, F.struct(*leaf_columns).alias("node"))
-    for depth in range(len(keys) - 1, 0, -1):
-        parent = keys[:depth]
-        child = keys[depth]
-        current = current.groupBy(*parent).agg(
-            F.map_from_entries(F.collect_list(
-                F.struct(F.coalesce(F.col(child), F.lit("")).alias("k"),
-                         F.col("node").alias("v")))).alias("node"))
-    out = current.select(F.col(top_key), F.to_json(F.col("node")).alias("doc"))
-    out.write.mode("overwrite").json(path)
+    keys = [top_key, *levels]
+    nested = nest(df.select(*keys, F.struct(*leaf_columns).alias("node")), keys)
+    nested.select(F.col(top_key), F.to_json(F.col("node")).alias("doc")).write.mode("overwrite").json(path)
     return path

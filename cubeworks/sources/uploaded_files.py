@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeworks.operators.merge import union_sites
-from cubeworks.sources.storage import list_objects
+from cubeworks.sources.storage import list_objects, open_location
 
 FOOTER = "columns array<string>, physical string, n_rows long"
 
 
-def open_location(location: str) -> tuple[pa.fs.FileSystem, str]:
-    """File system and path of a storage address such as Spark writes it (``file:/a b``)."""
-    if location.startswith("file:/") and not location.startswith("file://"):
-        location = "file://" + location[len("file:"):]
-    if "://" not in location:
-        return pa.fs.LocalFileSystem(), location
-    return pa.fs.FileSystem.from_uri(quote(location, safe=":/@"))
-
-
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, shapes, rows = [], [], []

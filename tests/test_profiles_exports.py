@@ -46,13 +46,28 @@ def test_csv_round_trip_with_awkward_text(spark, scratch):
     for sep in (",", "|"):
         path = X.write_delimited(df, f"{scratch}/out{sep == '|'}", order, sep=sep)
         back = X.read_delimited(spark, path, ["cnt", "label", "flag", "site"], sep=sep).collect()
-        expect = sorted([(str(c), lab, None if f is None else str(f), s) for c, lab, f, s in rows],
-                        key=lambda r: (-int(r[0]), r[3] is not None, r[3] or ""))
-        assert sorted(map(tuple, back)) == sorted(expect)
-        files = sorted(glob.glob(os.path.join(path, "part-*")))
-        with open(files[0], newline="") as fh:
-            header = next(csv.reader(fh, delimiter=sep))
-        assert header == ["cnt", "label", "flag", "site"]
+        expect = [(str(c), lab, None if f is None else str(f), s) for c, lab, f, s in
+                  (rows[0], rows[2], rows[1], rows[3])]  # by count, then site, both descending
+        assert list(map(tuple, back)) == expect
+        with open(path.removeprefix("file:"), newline="") as fh:
+            lines = list(csv.reader(fh, delimiter=sep))
+        assert lines[0] == ["cnt", "label", "flag", "site"] and len(lines) == 1 + len(rows)
+
+
+def test_each_table_is_one_file_with_one_header(spark, scratch):
+    df = spark.range(3000).repartition(7).select(
+        F.concat(F.lit("t "), F.col("id") % 2).alias("table_id"), "id", F.lit("x" * 50).alias("text"))
+    wanted = spark.createDataFrame([("t 0",), ("t 1",), ("none",)], "table_id string")
+    files = X.write_files(df, scratch, [F.col("id").desc()], tables=wanted)
+    for row in files.collect():
+        with open(row["location"].removeprefix("file:")) as fh:
+            lines = fh.read().splitlines()
+        ids = [int(line.split(",")[0]) for line in lines[1:]]
+        assert lines[0] == "id,text"
+        assert ids == ([] if row["table_id"] == "none" else
+                       [i for i in range(2999, -1, -1) if i % 2 == int(row["table_id"][-1])])
+    back = X.read_files(spark, files, ["id", "text"]).groupBy("table_id").count().collect()
+    assert sorted(map(tuple, back)) == [("t 0", 1500), ("t 1", 1500)]
 
 
 def test_json_records_keep_nulls(spark, scratch):
