@@ -39,23 +39,25 @@ def features(text: str | None) -> set[str]:
     return words | {f"{word[:n]}-" for n in STEMS for word in words if len(word) > n}
 
 
-def choose_sample(labelled: DataFrame, most: int) -> tuple[pd.DataFrame, dict[bool, int]]:
-    """Up to ``most`` rows of ``labelled`` (text, toxic), spread evenly by a hash of the text.
+def choose_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[pd.DataFrame, float]:
+    """Texts and labels of up to ``most`` labelled documents, spread evenly by a hash of the id.
 
-    Equal texts come along once; half of the places are for toxic rows. Also returns how many
-    distinct texts are toxic and how many are not.
+    Half of the places are for toxic documents; equal texts come along once. Also returns the
+    share of toxic ones among all ``labels``. Only the chosen documents' texts leave their place.
     """
-    rows = (labelled.where("toxic is not null").groupBy(F.xxhash64("text").alias("spread"))
-            .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
+    rows = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {bool(r["t"]): r["n"] for r in
              rows.groupBy((F.col("toxic") > 0).alias("t")).agg(F.count("*").alias("n")).collect()}
     parts = []
     for toxic in (True, False):
         share = min(1.0, most / 2 / max(1, sizes.get(toxic, 0)))
         part = rows.where(((F.col("toxic") > 0) == toxic)
-                          & (F.pmod("spread", F.lit(1 << 20)) < round(share * (1 << 20))))
-        parts.append(part.select("text", F.lit(int(toxic)).alias("toxic")).limit(most // 2))
-    return parts[0].unionByName(parts[1]).toPandas(), sizes
+                          & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < round(share * (1 << 20))))
+        parts.append(part.select("doc_id", F.lit(int(toxic)).alias("toxic")).limit(most // 2))
+    chosen = F.broadcast(parts[0].unionByName(parts[1]))  # ``most`` rows of two numbers
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toPandas()
+    texts = texts.sort_values("toxic", ascending=False).drop_duplicates("text").sort_values("text", ignore_index=True)
+    return texts, sizes.get(True, 0) / max(1, sum(sizes.values()))
 
 
 def sparse(rows: Iterable[set[str]], columns: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,6 @@ def fit(texts: list[str], toxic: np.ndarray, groups: tuple = IDENTITY_TERMS,
     clean, bad = Counter(), Counter()
     for text, label in zip(texts, toxic, strict=True):
         (bad if label else clean).update(features(text))
-    least = 3 if len(texts) >= 200 else 1
     size = (len(texts) - toxic.sum() + 1, toxic.sum() + 1)
 
     def contrast(feature: str) -> float:
@@ -102,8 +103,7 @@ def fit(texts: list[str], toxic: np.ndarray, groups: tuple = IDENTITY_TERMS,
         odds = (bad[feature] + 0.5) / size[1] / ((clean[feature] + 0.5) / size[0])
         return abs(math.log(odds)) * (bad[feature] + clean[feature]) ** 0.5
 
-    common = (f for f in clean.keys() | bad.keys() if clean[f] + bad[f] >= least)
-    chosen = heapq.nsmallest(MAX_FEATURES, common, key=lambda f: (-contrast(f), f))
+    chosen = heapq.nsmallest(MAX_FEATURES, clean.keys() | bad.keys(), key=lambda f: (-contrast(f), f))
     del clean, bad
     columns = {feature: k for k, feature in enumerate(chosen)}
     at, col = sparse((features(text) for text in texts), columns)
@@ -127,7 +127,7 @@ def fit(texts: list[str], toxic: np.ndarray, groups: tuple = IDENTITY_TERMS,
     if positive_share and 0 < positive_share < 1:
         drawn = toxic.mean()
         bias += np.log(positive_share / (1 - positive_share)) - np.log(drawn / (1 - drawn))
-    return {"": float(bias)} | {f: float(weights[k]) for f, k in columns.items() if abs(weights[k]) > 0.01}
+    return {"": float(bias)} | {f: float(weights[k]) for f, k in columns.items()}
 
 
 def score(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -175,9 +175,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
     ``max_labelled`` of them. A null text scores as an empty one. Without labels of both
     kinds every document gets the same low or high score.
     """
-    known = docs.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    sample, sizes = choose_sample(known, max_labelled)
-    share = sizes.get(True, 0) / max(1, sum(sizes.values()))
+    sample, share = choose_sample(docs, labels.where(~held_out()), max_labelled)
     weights = fit(sample["text"].tolist(), sample["toxic"].to_numpy(), positive_share=share)
     return score(docs, weights).select(
         "doc_id", held_out().alias("held_out"), "score",
