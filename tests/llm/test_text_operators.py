@@ -223,9 +223,10 @@ def test_quality_measures_and_bounds(spark, docs, empty):
 
 
 def test_toxicity_learns_from_twelve_thousand_labels(spark):
-    labelled = spark.range(12_000).select(F.concat(F.lit("text "), "id").alias("text"),
+    labelled = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
                                           (F.col("id") % 2).alias("toxic"))
-    assert len(toxicity.choose_sample(labelled, toxicity.MAX_LABELLED)[0]) == 12_000
+    sample, share = toxicity.choose_sample(labelled.drop("toxic"), labelled.drop("text"), toxicity.MAX_LABELLED)
+    assert len(sample) == 12_000 and share == labelled.where("toxic = 1").count() / labelled.count()
 
 
 def test_toxicity_ignores_who_is_named(spark, docs, empty):
