@@ -408,8 +408,8 @@ SELECT p.site, p.study, p.version, r.min_date AS earliest_date, r.max_date AS la
 FROM picked p LEFT JOIN rows0 r ON r.file_id = p.file_id AND r.row_index = 0
 """
 
-CURRENT_FLAT_ROWS_SQL = f"""
-WITH {_ROUTED_CTE},
+_CURRENT_FLATS_CTE = f"""
+{_ROUTED_CTE},
 flats AS (
   SELECT r.study, r.package, r.site, r.version, r.file_id, b.uploaded_at
   FROM routed_kind r JOIN upload_batches b ON r.upload_id = b.upload_id
@@ -420,7 +420,10 @@ cur AS (
     SELECT *, row_number() OVER (PARTITION BY study, package, site, version
                                  ORDER BY uploaded_at DESC, file_id DESC) AS rn
     FROM flats) WHERE rn = 1
-)
+)"""
+
+CURRENT_FLAT_ROWS_SQL = f"""
+WITH {_CURRENT_FLATS_CTE}
 SELECT c.study, c.package, c.site, c.version, f.file_id, f.resource, f.subgroup,
        f.numerator, f.denominator, f.percentage
 FROM flat_rows f JOIN cur c ON f.file_id = c.file_id
@@ -727,7 +730,16 @@ SELECT study || '__' || package || '__' || site || '__' || version AS table_id,
 FROM ({CURRENT_FLAT_ROWS_SQL})
 """
 
+# A current file without rows keeps its columns, with counts of 0.
+FLAT_PROFILES_SQL = f"WITH {_CURRENT_FLATS_CTE}" + " UNION ALL ".join(f"""
+SELECT study || '__' || package || '__' || site || '__' || version AS table_id, '{name}' AS "column",
+       '{kind}' AS type, count(DISTINCT f.{name}) AS distinct_values_count, count(f.file_id) AS total
+FROM cur c LEFT JOIN flat_rows f ON f.file_id = c.file_id GROUP BY study, package, site, version
+""" for name, kind in [("resource", "string"), ("subgroup", "string"), ("numerator", "integer"),
+                       ("denominator", "integer"), ("percentage", "float")])
+
 BY_QUERY = {
+    "profile_flat_columns": FLAT_PROFILES_SQL,
     "chart_stratified_filtered": CHART_STRATIFIED_FILTERED_SQL,
     "export_site_bundle": SITE_BUNDLE_SQL,
     "export_flat_table": FLAT_EXPORTS_SQL,
