@@ -2,7 +2,6 @@
 
 import csv
 import glob
-import os
 
 from pyspark.sql import functions as F
 
