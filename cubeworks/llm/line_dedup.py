@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeworks.llm.scratch import keep
+from cubeworks.llm.scratch import discard, keep
 
 #: Word counts are kept for this many hash classes, whatever the size of the corpus.
 #: They only order shingles; sharing a class costs candidates, never a match.
@@ -24,38 +24,54 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
 
 
-def with_hashes(lines: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``hashes``, one per word; ASCII white space splits words."""
-    words = F.array_remove(F.split(F.lower("text"), r"[ \t\x0b\f\r]+"), "")
-    return lines.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
+def words_of(text: Column) -> Column:
+    """The words of a line, ASCII white space splitting them; other separators are rare."""
+    odd = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\f")
+    return F.split(F.lower(F.when(odd, F.translate(text, "\t\r\x0b\f", "    ")).otherwise(text)), " ")
 
 
-def word_ranks(hashed: DataFrame) -> Column:
-    """For each class of word hashes, the number of binary digits of its count in all lines."""
-    counts = dict(hashed.select(F.explode("hashes").alias("word"))
-                  .groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).count().collect())
-    ranks = ",".join(str(counts.get(k, 0).bit_length()) for k in range(CLASSES))
+def word_ranks(lines: DataFrame) -> Column:
+    """For each class of word hashes, the number of binary digits of its count in all lines.
+
+    The digits stand above 48 bits, where marks hold them.
+    """
+    word_class = F.xxhash64("word").bitwiseAND(F.lit(CLASSES - 1))
+    counts = dict(lines.select(F.explode(words_of(F.col("text"))).alias("word"))
+                  .groupBy(word_class.alias("class")).count().collect())
+    ranks = ",".join(str(counts.get(k, 0).bit_length() << 48) for k in range(CLASSES))
     return F.split(F.lit(ranks), ",").cast("array<long>")
 
 
-def with_shingles(hashed: DataFrame, words: int, ranks: Column) -> DataFrame:
-    """Replace ``hashes`` by ``marks``: a line's distinct word shingles, rarest first.
+def with_shingles(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
+    """Replace ``text`` by ``marks``: a line's distinct word shingles, rarest first.
 
-    A mark holds the rank of the shingle's first word above 48 bits of the shingle's hash, so
+    A mark holds the rank of the shingle's last word above 48 bits of the shingle's hash, so
     its value sorts by rarity. A line with fewer than ``words`` words has all of them as its one
     shingle; ``marks`` is null for lines without words.
     Nothing may filter on it before it is exploded or written: Spark would move the condition,
     and with it all hashing, below this projection.
     """
-    def mark(at: Column) -> Column:
-        rank = F.get(ranks, F.get("hashes", at).bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
-        # Past the end of a short line there are nulls, which the hash leaves out.
-        shingle = F.xxhash64(*[F.get("hashes", at + k) for k in range(words)])
-        return F.coalesce(F.shiftleft(rank, 48).bitwiseOR(shingle.bitwiseAND(F.lit(LOW))), F.lit(0))
-
-    marks = F.transform(F.sequence(F.lit(0), F.greatest(F.size("hashes") - words, F.lit(0))), mark)
-    return hashed.withColumn("marks", F.when(F.size("hashes") > 0, F.sort_array(F.array_distinct(marks)))
-                             ).drop("hashes")
+    def after(array: str, skipped: int) -> Column:
+        return F.slice(array, skipped + 1, F.greatest(F.size(array) - skipped, F.lit(0)))
+
+    def mark(start: Column, last: Column) -> Column:
+        rank = F.get(ranks, last.bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+        return F.coalesce(rank.bitwiseOR(F.xxhash64(start, last).bitwiseAND(F.lit(LOW))), F.lit(0))
+
+    hashed = lines.withColumn("hashes", F.transform(F.array_remove(words_of(F.col("text")), ""),
+                                                    lambda word: F.xxhash64(word))).drop("text")
+    # Runs of 1, 2, 4, ... words, each hashed from two shorter ones, which may overlap. Those that
+    # reach past the end of the line are cut off last.
+    grown, length = hashed.withColumn("runs", F.col("hashes")), 1
+    while length < words - 1:
+        step = min(length, words - 1 - length)
+        grown = grown.withColumn("runs", F.zip_with("runs", after("runs", step), lambda a, b: F.xxhash64(a, b)))
+        length += step
+    count = F.size("hashes")
+    full = F.zip_with(F.slice("runs", 1, F.greatest(count - words + 1, F.lit(0))), after("hashes", words - 1), mark)
+    short = F.array(F.xxhash64("hashes").bitwiseAND(F.lit(LOW)))
+    return grown.withColumn("marks", F.when(count >= words, F.sort_array(F.array_distinct(full)))
+                            .when(count > 0, short)).drop("hashes", "runs")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -78,25 +94,31 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9
     lines = lines_of(docs.where("doc_id is not null"))
-    ranks = word_ranks(with_hashes(lines))
+    ranks = word_ranks(lines)
     size = F.size("marks")
-    heads = keep(with_shingles(with_hashes(lines), shingle_words, ranks).select(
-        F.struct("doc_id", "line").alias("at"), size.alias("n"), F.xxhash64("marks").alias("whole"),
+    marked = keep(with_shingles(lines, shingle_words, ranks).select(
+        "doc_id", "line", size.alias("n"), F.xxhash64("marks").alias("whole"),
         F.slice("marks", 1, (size - F.ceil(size * similarity) + 1).cast("int")).alias("head")), "heads")
-    heads = heads.where("head is not null")
+    heads = marked.where("head is not null")
+    at = F.struct("doc_id", "line")
 
     # Lines with equal sets need no comparison; the first of them stands for all.
-    equal = keep(heads.groupBy("whole", "n").agg(F.min("at").alias("y"), F.max("at").alias("last"))
-                 .where("y <> last").drop("last"), "equal")
-    copies = keep(heads.select("at", "whole", "n").join(equal, ["whole", "n"]).where("at <> y")
-                  .select(F.col("at").alias("x"), "y").distinct(), "copies")
-    starts = heads.select("at", "n", F.posexplode("head").alias("pos", "mark"))
-    often = starts.groupBy("mark").count().where("count > 1").select("mark")
-    met = keep(starts.join(often, "mark", "left_semi")
+    equal = (heads.groupBy("whole", "n").agg(F.min(at).alias("y"), F.max(at).alias("last"))
+             .where("y <> last").drop("last"))
+    copies = keep(heads.select(at.alias("x"), "whole", "n").join(equal, ["whole", "n"]).where("x <> y")
+                  .select("x", "y").distinct(), "copies")
+    # Only shingles of two different sets matter, and a set this small is like no other.
+    starts = (heads.where(F.col("n") >= similarity / (1 - similarity) - 1e-6)
+              .select("doc_id", "line", "n", "whole", F.posexplode("head").alias("pos", "mark")))
+    often = (starts.groupBy("mark").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+             .where("low <> high").select("mark"))
+    met = keep(starts.drop("whole").join(often, "mark", "left_semi").select(at.alias("at"), "n", "pos", "mark")
                .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
+    discard(marked)
     firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"), F.max("at").alias("last"))
               .where("first.at <> last").drop("last"))
     shared = keep(met.join(firsts, "mark"), "shared")
+    discard(met)
 
     def alike(n: Column, m: Column) -> Column:
         return (n >= similarity * m) & (m >= similarity * n)
@@ -106,7 +128,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
     suspects = shared.select("at").distinct()
     texts = lines.select(F.struct("doc_id", "line").alias("at"), "text").join(suspects, "at")
-    sets = keep(with_shingles(with_hashes(texts), shingle_words, ranks).dropDuplicates(["at"]), "sets")
+    sets = keep(with_shingles(texts, shingle_words, ranks).dropDuplicates(["at"]), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.

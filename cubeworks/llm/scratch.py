@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,36 @@ from cubeworks.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Folders that ``keep`` made for frames still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def keep(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a fresh shared folder and read it back.
 
     Cuts the lineage: what follows neither repeats the work before it nor depends on the
-    executors that did it.
+    executors that did it. So the shuffle files of the write are deleted when it ends.
     """
     spark = frame.sparkSession
     path = new_run_dir(spark, f"llm/{name}")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        # A new frame, as one made earlier holds on to the setting of that time.
+        frame.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    kept = spark.read.schema(frame.schema).parquet(path)
+    _folders[kept] = path
+    return kept
+
+
+def discard(kept: DataFrame) -> None:
+    """Delete the folder of a frame that ``keep`` returned, once nothing reads it any more."""
+    spark = kept.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(kept))
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def rows_of(frame: DataFrame) -> int:
