@@ -74,12 +74,36 @@ def with_shingles(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
                             .when(count > 0, short)).drop("hashes", "runs")
 
 
+def with_parities(sets: DataFrame) -> DataFrame:
+    """Add ``parities``: 256 bits, each flipped once for every mark that falls on it.
+
+    Two sets differ in at least as many marks as in bits, which rules out most pairs without
+    moving their marks.
+    """
+    def part(k: int) -> Column:
+        own = F.filter("marks", lambda mark: F.shiftright(mark, 6).bitwiseAND(F.lit(3)) == k)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, mark: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), mark.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return sets.withColumn("parities", F.array(*[part(k) for k in range(4)]))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The lines of ``pairs`` (line ``x``, earlier line ``y``) whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("at").alias("x"), F.col("marks").alias("a")), "x")
-            .join(sets.select(F.col("at").alias("y"), F.col("marks").alias("b")), "y"))
+    def beside(rows: DataFrame, value: Column) -> DataFrame:
+        return (rows.join(sets.select(F.col("at").alias("x"), value.alias("a")), "x")
+                .join(sets.select(F.col("at").alias("y"), value.alias("b")), "y"))
+
+    def enough(shared: Column, both: Column) -> Column:
+        return shared >= similarity * (both - shared)
+
+    bits = F.struct("n", "parities")
+    apart = sum(F.bit_count(F.get("a.parities", F.lit(k)).bitwiseXOR(F.get("b.parities", F.lit(k)))) for k in range(4))
+    both = F.col("a.n") + F.col("b.n")
+    likely = keep(beside(pairs, bits).where(enough((both - apart) / 2, both)).select("x", "y"), "likely")
     shared = F.size(F.array_intersect("a", "b"))
-    return both.where(shared >= similarity * (F.size("a") + F.size("b") - shared)).select("x", "y")
+    return (beside(likely, F.col("marks")).where(enough(shared, F.size("a") + F.size("b")))
+            .select("x", "y"))
 
 
 def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -128,19 +152,22 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
     suspects = shared.select("at").distinct()
     texts = lines.select(F.struct("doc_id", "line").alias("at"), "text").join(suspects, "at")
-    sets = keep(with_shingles(texts, shingle_words, ranks).dropDuplicates(["at"]), "sets")
+    sets = keep(with_parities(with_shingles(texts, shingle_words, ranks).dropDuplicates(["at"]))
+                .withColumn("n", F.size("marks")), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.
     rest = shared.join(settled.select(F.col("x").alias("at")), "at", "left_anti").alias("r")
     past = shared.alias("p")
-    need = similarity / (1 + similarity) * (F.col("r.n") + F.col("p.n"))
-    room = (F.least(F.col("r.n") - F.col("r.pos"), F.col("p.n") - F.col("p.pos"))
-            + F.least("r.pos", "p.pos"))
-    others = (rest.join(past, (F.col("r.mark") == F.col("p.mark")) & (F.col("p.at") < F.col("r.at"))
-                        & (F.col("p.at") != F.col("r.first.at"))
-                        & alike(F.col("r.n"), F.col("p.n")) & (room >= need))
-              .select(F.col("r.at").alias("x"), F.col("p.at").alias("y")).distinct())
+    # Both heads are in the same order. After the last shingle that they share, no more can be
+    # common than is left of the shorter rest; together with those met so far, that must suffice.
+    met_so_far = (rest.join(past, (F.col("r.mark") == F.col("p.mark")) & (F.col("p.at") < F.col("r.at"))
+                            & (F.col("p.at") != F.col("r.first.at")) & alike(F.col("r.n"), F.col("p.n")))
+                  .groupBy(F.col("r.at").alias("x"), F.col("p.at").alias("y"))
+                  .agg(F.count("*").alias("common"), F.max(F.col("r.n") + F.col("p.n")).alias("both"),
+                       F.min(F.least(F.col("r.n") - F.col("r.pos"), F.col("p.n") - F.col("p.pos")) - 1).alias("rest")))
+    others = keep(met_so_far.where(F.col("common") + F.col("rest") >= similarity / (1 + similarity) * F.col("both"))
+                  .select("x", "y"), "others")
     found = settled.unionByName(verified(others, sets, similarity)
                                 .groupBy("x").agg(F.min("y").alias("y"))).unionByName(copies)
     return found.select("x.doc_id", "x.line", F.col("y.doc_id").alias("first_doc_id"),
