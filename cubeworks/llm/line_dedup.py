@@ -3,89 +3,157 @@
 An exact set-similarity join on the five-word shingles of each line. Shingles are ordered
 from rare to common, so two similar lines must share one of their first few; length and
 position rule out most remaining candidates, and the Jaccard similarity of the full sets
-decides. Only DataFrame functions are used.
+decides. Splitting and hashing run on Arrow batches, as Spark interprets functions on
+arrays element by element; joins and groupings are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from cubeworks.llm.scratch import discard, keep
 
-#: Word counts are kept for this many hash classes, whatever the size of the corpus.
+#: Shingle counts are kept for this many hash classes, whatever the size of the corpus.
 #: They only order shingles; sharing a class costs candidates, never a match.
-CLASSES = 1 << 14
-LOW = (1 << 48) - 1
-
+CLASSES = 1 << 16
+#: Bytes of text hashed at once. A longer text is hashed alone.
+BLOCK = 1 << 20
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line of each document: doc_id, line (from 0), text."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
 
+def scatter(values: np.ndarray) -> np.ndarray:
+    """Spread unsigned 64-bit numbers evenly, different ones staying different."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
-def words_of(text: Column) -> Column:
-    """The words of a line, ASCII white space splitting them; other separators are rare."""
-    odd = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\f")
-    return F.split(F.lower(F.when(odd, F.translate(text, "\t\r\x0b\f", "    ")).otherwise(text)), " ")
 
+#: Factors of bytes by value and of bytes and words by place. White space counts nothing.
+BYTES = scatter(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+BYTES[65:91] = BYTES[97:123]
+BYTES[[9, 10, 11, 12, 13, 32]] = 0
+PLACES = scatter(np.arange(1001, 5097, dtype=np.uint64)) | np.uint64(1)
 
-def word_ranks(lines: DataFrame) -> Column:
-    """For each class of word hashes, the number of binary digits of its count in all lines.
 
-    The digits stand above 48 bits, where marks hold them.
-    """
-    word_class = F.xxhash64("word").bitwiseAND(F.lit(CLASSES - 1))
-    counts = dict(lines.select(F.explode(words_of(F.col("text"))).alias("word"))
-                  .groupBy(word_class.alias("class")).count().collect())
-    ranks = ",".join(str(counts.get(k, 0).bit_length() << 48) for k in range(CLASSES))
-    return F.split(F.lit(ranks), ",").cast("array<long>")
+def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a column of texts into (first row, offsets, bytes) of about ``BLOCK`` bytes."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, "right")) - 1)
+        yield row, offsets[row:end + 1] - offsets[row], data[offsets[row]:offsets[end]]
+        row = end
 
 
-def with_shingles(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
-    """Replace ``text`` by ``marks``: a line's distinct word shingles, rarest first.
+def shingles(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Lines with words, as ``row`` and ``line``, and their shingles, as ``owner`` and ``hashes``.
 
-    A mark holds the rank of the shingle's last word above 48 bits of the shingle's hash, so
-    its value sorts by rarity. A line with fewer than ``words`` words has all of them as its one
-    shingle; ``marks`` is null for lines without words.
-    Nothing may filter on it before it is exploded or written: Spark would move the condition,
-    and with it all hashing, below this projection.
+    ``owner`` is the position of the shingle's line in ``row`` and ``line``. A line with fewer
+    than ``words`` words has all of them as its one shingle.
     """
-    def after(array: str, skipped: int) -> Column:
-        return F.slice(array, skipped + 1, F.greatest(F.size(array) - skipped, F.lit(0)))
-
-    def mark(start: Column, last: Column) -> Column:
-        rank = F.get(ranks, last.bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
-        return F.coalesce(rank.bitwiseOR(F.xxhash64(start, last).bitwiseAND(F.lit(LOW))), F.lit(0))
-
-    hashed = lines.withColumn("hashes", F.transform(F.array_remove(words_of(F.col("text")), ""),
-                                                    lambda word: F.xxhash64(word))).drop("text")
-    # Runs of 1, 2, 4, ... words, each hashed from two shorter ones, which may overlap. Those that
-    # reach past the end of the line are cut off last.
-    grown, length = hashed.withColumn("runs", F.col("hashes")), 1
-    while length < words - 1:
-        step = min(length, words - 1 - length)
-        grown = grown.withColumn("runs", F.zip_with("runs", after("runs", step), lambda a, b: F.xxhash64(a, b)))
-        length += step
-    count = F.size("hashes")
-    full = F.zip_with(F.slice("runs", 1, F.greatest(count - words + 1, F.lit(0))), after("hashes", words - 1), mark)
-    short = F.array(F.xxhash64("hashes").bitwiseAND(F.lit(LOW)))
-    return grown.withColumn("marks", F.when(count >= words, F.sort_array(F.array_distinct(full)))
-                            .when(count > 0, short)).drop("hashes", "runs")
-
-
-def with_parities(sets: DataFrame) -> DataFrame:
-    """Add ``parities``: 256 bits, each flipped once for every mark that falls on it.
-
-    Two sets differ in at least as many marks as in bits, which rules out most pairs without
-    moving their marks.
+    factors = BYTES[data]
+    word = factors != 0
+    after_gap = np.append(True, ~word[:-1])[:len(data)]
+    after_gap[offsets[:-1][offsets[:-1] < len(data)]] = True
+    at = np.flatnonzero(word & after_gap)
+    if not len(at):
+        nothing = np.zeros(0, np.int64)
+        return nothing, nothing, nothing, nothing.astype(np.uint64)
+    place = np.arange(at[0], len(data)) - np.repeat(at, np.diff(at, append=len(data)))
+    hashed = scatter(np.add.reduceat(factors[at[0]:] * PLACES[place % len(PLACES)], at - at[0]))
+
+    breaks = np.flatnonzero(data == 10)
+    row = np.searchsorted(offsets, at, "right") - 1
+    line = np.searchsorted(breaks, at) - np.searchsorted(breaks, offsets)[row]
+    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(line) != 0)))
+    count = np.diff(first, append=len(at))
+    owner = np.repeat(np.arange(len(first)), count)
+
+    starts = np.flatnonzero(np.arange(len(at)) + words <= (first + count)[owner])
+    full = sum(hashed[starts + k] * PLACES[k] for k in range(words))
+    short = np.flatnonzero(count < words)
+    whole = np.add.reduceat(hashed * PLACES[(np.arange(len(at)) - first[owner]) % len(PLACES)], first)[short]
+    return (row[first], line[first], np.append(owner[starts], short),
+            scatter(np.append(full, whole + count[short].astype(np.uint64))))
+
+
+def shingle_ranks(docs: DataFrame, words: int) -> np.ndarray:
+    """For each class of shingles, the number of binary digits of its count in all lines."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            for _, offsets, data in blocks(batch.column(0)):
+                *_, hashes = shingles(offsets, data, words)
+                counts += np.bincount((hashes % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(counts)],
+                                         names=["class", "n"])
+
+    ranks = np.zeros(CLASSES, np.uint64)
+    for found in docs.select("text").mapInArrow(run, "class int, n long").groupBy("class").agg(F.sum("n")).collect():
+        ranks[found[0]] = found[1].bit_length()
+    return ranks
+
+
+def line_sets(docs: DataFrame, words: int, ranks: np.ndarray, similarity: float, whole_sets: bool) -> DataFrame:
+    """One row per line with words: doc_id, line (from 0), n and parts of its set of marks.
+
+    A mark is a shingle's rank above 57 bits of its hash, so its value sorts by rarity. Parts are
+    ``whole``, a hash of the set, and ``head``, the rarest marks, one of which any similar line
+    has among its own. With ``whole_sets`` they are all ``marks`` and ``parities``: 256 bits, each
+    flipped once for every mark that falls on it; ``docs`` then names the ``lines`` to return.
     """
-    def part(k: int) -> Column:
-        own = F.filter("marks", lambda mark: F.shiftright(mark, 6).bitwiseAND(F.lit(3)) == k)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, mark: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), mark.bitwiseAND(F.lit(63)).cast("int"))))
-
-    return sets.withColumn("parities", F.array(*[part(k) for k in range(4)]))
+    def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                        pa.array(values.view(np.int64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, offsets, data in blocks(batch.column(1)):
+                row, line, owner, hashes = shingles(offsets, data, words)
+                if whole_sets:
+                    asked = batch.column(2).slice(begin, len(offsets) - 1)
+                    asked_rows = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+                    wanted = np.isin(row << 32 | line, asked_rows << 32 | asked.flatten().to_numpy())
+                    chosen = wanted[owner]
+                    owner, hashes = (np.cumsum(wanted) - 1)[owner[chosen]], hashes[chosen]
+                    row, line = row[wanted], line[wanted]
+                if not len(row):
+                    continue
+                marks = ranks[hashes % np.uint64(CLASSES)] << np.uint64(57) | hashes >> np.uint64(7)
+                order = np.argsort(marks)
+                # Sorting small numbers stably is fastest in their smallest type.
+                order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(row))), kind="stable")]
+                marks, owner = marks[order], owner[order]
+                new = np.append(True, (np.diff(owner) != 0) | (marks[1:] != marks[:-1]))
+                marks, owner = marks[new], owner[new]
+                n = np.bincount(owner, minlength=len(row))
+                first = np.cumsum(n) - n
+                if whole_sets:
+                    bit = np.uint64(1) << (marks & np.uint64(63))
+                    part = marks >> np.uint64(6) & np.uint64(3)
+                    flipped = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first) for k in range(4)]
+                    parts = [lists(marks, n), lists(np.stack(flipped, 1).ravel(), np.full(len(n), 4))]
+                else:
+                    size = n - np.ceil(n * similarity).astype(np.int64) + 1
+                    rare = np.arange(len(marks)) - first[owner] < size[owner]
+                    parts = [pa.array(np.add.reduceat(scatter(marks), first).view(np.int64)), lists(marks[rare], size)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + begin)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
+                     *parts], names=names)
+
+    parts = ([StructField("marks", ArrayType(LongType())), StructField("parities", ArrayType(LongType()))] if whole_sets
+             else [StructField("whole", LongType()), StructField("head", ArrayType(LongType()))])
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("line", IntegerType()),
+                         StructField("n", IntegerType()), *parts])
+    names = schema.names
+    return docs.select("doc_id", "text", *["lines"] * whole_sets).mapInArrow(run, schema)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -100,7 +168,8 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     bits = F.struct("n", "parities")
     apart = sum(F.bit_count(F.get("a.parities", F.lit(k)).bitwiseXOR(F.get("b.parities", F.lit(k)))) for k in range(4))
     both = F.col("a.n") + F.col("b.n")
-    likely = keep(beside(pairs, bits).where(enough((both - apart) / 2, both)).select("x", "y"), "likely")
+    likely = keep(beside(pairs, bits).where(enough((both - apart) / 2, both))
+                  .select("x", "y").distinct(), "likely")
     shared = F.size(F.array_intersect("a", "b"))
     return (beside(likely, F.col("marks")).where(enough(shared, F.size("a") + F.size("b")))
             .select("x", "y"))
@@ -117,13 +186,9 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9
-    lines = lines_of(docs.where("doc_id is not null"))
-    ranks = word_ranks(lines)
-    size = F.size("marks")
-    marked = keep(with_shingles(lines, shingle_words, ranks).select(
-        "doc_id", "line", size.alias("n"), F.xxhash64("marks").alias("whole"),
-        F.slice("marks", 1, (size - F.ceil(size * similarity) + 1).cast("int")).alias("head")), "heads")
-    heads = marked.where("head is not null")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    ranks = shingle_ranks(docs, shingle_words)
+    heads = keep(line_sets(docs, shingle_words, ranks, similarity, whole_sets=False), "heads")
     at = F.struct("doc_id", "line")
 
     # Lines with equal sets need no comparison; the first of them stands for all.
@@ -138,7 +203,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
              .where("low <> high").select("mark"))
     met = keep(starts.drop("whole").join(often, "mark", "left_semi").select(at.alias("at"), "n", "pos", "mark")
                .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
-    discard(marked)
+    discard(heads)
     firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"), F.max("at").alias("last"))
               .where("first.at <> last").drop("last"))
     shared = keep(met.join(firsts, "mark"), "shared")
@@ -150,10 +215,9 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # The earliest line with a shingle settles most copies, in one comparison each.
     near = keep(shared.where((F.col("first.at") < F.col("at")) & alike(F.col("n"), F.col("first.n")))
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
-    suspects = shared.select("at").distinct()
-    texts = lines.select(F.struct("doc_id", "line").alias("at"), "text").join(suspects, "at")
-    sets = keep(with_parities(with_shingles(texts, shingle_words, ranks).dropDuplicates(["at"]))
-                .withColumn("n", F.size("marks")), "sets")
+    suspects = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
+    sets = keep(line_sets(docs.join(suspects, "doc_id"), shingle_words, ranks, similarity, whole_sets=True)
+                .select(at.alias("at"), "n", "marks", "parities"), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.
