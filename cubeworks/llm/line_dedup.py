@@ -23,7 +23,7 @@ from cubeworks.llm.scratch import discard, keep
 #: They only order shingles; sharing a class costs candidates, never a match.
 CLASSES = 1 << 16
 #: Bytes of text hashed at once. A longer text is hashed alone.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def scatter(values: np.ndarray) -> np.ndarray:
@@ -35,7 +35,6 @@ def scatter(values: np.ndarray) -> np.ndarray:
 
 #: Factors of bytes by value and of bytes and words by place. White space counts nothing.
 BYTES = scatter(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-BYTES[65:91] = BYTES[97:123]
 BYTES[[9, 10, 11, 12, 13, 32]] = 0
 PLACES = scatter(np.arange(1001, 5097, dtype=np.uint64)) | np.uint64(1)
 
@@ -67,7 +66,7 @@ def shingles(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndar
         nothing = np.zeros(0, np.int64)
         return nothing, nothing, nothing, nothing.astype(np.uint64)
     place = np.arange(at[0], len(data)) - np.repeat(at, np.diff(at, append=len(data)))
-    hashed = scatter(np.add.reduceat(factors[at[0]:] * PLACES[place % len(PLACES)], at - at[0]))
+    hashed = scatter(np.add.reduceat(factors[at[0]:] * PLACES[place & len(PLACES) - 1], at - at[0]))
 
     breaks = np.flatnonzero(data == 10)
     row = np.searchsorted(offsets, at, "right") - 1
@@ -77,9 +76,10 @@ def shingles(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndar
     owner = np.repeat(np.arange(len(first)), count)
 
     starts = np.flatnonzero(np.arange(len(at)) + words <= (first + count)[owner])
-    full = sum(hashed[starts + k] * PLACES[k] for k in range(words))
+    last = max(len(at) - words + 1, 0)
+    full = sum(hashed[k:k + last] * PLACES[k] for k in range(words))[starts]
     short = np.flatnonzero(count < words)
-    whole = np.add.reduceat(hashed * PLACES[(np.arange(len(at)) - first[owner]) % len(PLACES)], first)[short]
+    whole = np.add.reduceat(hashed * PLACES[np.arange(len(at)) - first[owner] & len(PLACES) - 1], first)[short]
     return (row[first], line[first], np.append(owner[starts], short),
             scatter(np.append(full, whole + count[short].astype(np.uint64))))
 
@@ -91,7 +91,7 @@ def shingle_ranks(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for _, offsets, data in blocks(batch.column(0)):
                 *_, hashes = shingles(offsets, data, words)
-                counts += np.bincount((hashes % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+                counts += np.bincount((hashes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(counts)],
                                          names=["class", "n"])
 
@@ -126,7 +126,7 @@ def line_sets(docs: DataFrame, words: int, ranks: np.ndarray, similarity: float,
                     row, line = row[wanted], line[wanted]
                 if not len(row):
                     continue
-                marks = ranks[hashes % np.uint64(CLASSES)] << np.uint64(57) | hashes >> np.uint64(7)
+                marks = ranks[hashes & np.uint64(CLASSES - 1)] << np.uint64(57) | hashes >> np.uint64(7)
                 order = np.argsort(marks)
                 # Sorting small numbers stably is fastest in their smallest type.
                 order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(row))), kind="stable")]
@@ -186,7 +186,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = docs.where("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
     ranks = shingle_ranks(docs, shingle_words)
     heads = keep(line_sets(docs, shingle_words, ranks, similarity, whole_sets=False), "heads")
     at = F.struct("doc_id", "line")
