@@ -57,50 +57,66 @@ def log_sum(terms: list[float]) -> float:
 
 
 class Lattice:
-    """The segmentations of a word into pieces, weighed by their log-probabilities."""
+    """The segmentations of a word into pieces, weighed by their log-probabilities.
+
+    What lies before a position depends on the text up to there only, so a word reuses it for
+    the start that it shares with the word before. Sorted words share the most.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Ends of pieces that are no pieces themselves have no score, so a search can stop early.
+        self.scores: dict[str, float | None] = {piece[k:]: None for piece in scores for k in range(1, len(piece))}
+        self.scores |= scores
         self.unseen = math.log(ESCAPE * UNSEEN)
-
-    def arcs(self, word: str) -> list[list[tuple[int, float]]]:
-        """For each end position, the start and score of the pieces that end there."""
-        text, get = WORD_START + word, self.scores.get
-        ends: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
-        for start in range(len(text)):
-            for end in range(start + 1, min(len(text), start + self.longest) + 1):
-                score = get(text[start:end])
+        self.text = ""
+        #: For each end position, the start and score of the pieces that end there.
+        self.ends: list[list[tuple[int, float]]] = [[]]
+        #: For each position, the log-probability of all paths that lead there.
+        self.total = [0.0]
+
+    def read(self, word: str) -> str:
+        """Bring ``ends`` and ``total`` to ``word``; return the text they are for."""
+        text, scores, ends, total = WORD_START + word, self.scores, self.ends, self.total
+        same = 0
+        for ours, last in zip(text, self.text, strict=False):
+            if ours != last:
+                break
+            same += 1
+        del ends[same + 1:], total[same + 1:]
+        for end in range(same + 1, len(text) + 1):
+            arcs = []
+            for start in range(end - 1, -1, -1):
+                part = text[start:end]
+                if part not in scores:
+                    break
+                score = scores[part]
                 if score is not None:
-                    ends[end].append((start, score))
-            if text[start] not in self.scores:
-                ends[start + 1].append((start, self.unseen))
-        return ends
-
-    def forward(self, ends: list[list[tuple[int, float]]]) -> list[float]:
-        total = [0.0]
-        for arcs in ends[1:]:
+                    arcs.append((start, score))
+            if scores.get(text[end - 1]) is None:
+                arcs.append((end - 1, self.unseen))
+            ends.append(arcs)
             total.append(log_sum([total[start] + score for start, score in arcs]))
-        return total
+        self.text = text
+        return text
 
     def log_probability(self, word: str) -> float:
         """Natural log of the word's probability, summed over all segmentations."""
-        return self.forward(self.arcs(word))[-1]
+        self.read(word)
+        return self.total[-1]
 
     def expect(self, word: str, counts: dict[str, float]) -> None:
         """Add the expected number of uses of each piece in ``word``."""
-        text, ends = WORD_START + word, self.arcs(word)
-        before = self.forward(ends)
-        after = [-math.inf] * len(ends)
-        after[-1] = 0.0
+        text = self.read(word)
+        before, whole = self.total, self.total[-1]
+        after: list[float | None] = [None] * len(text) + [0.0]
         for end in range(len(text), 0, -1):
-            for start, score in ends[end]:
-                path = after[end] + score
-                low, high = sorted((after[start], path))
-                after[start] = high + math.log1p(math.exp(low - high))
-                share = math.exp(before[start] + path - before[-1])
-                if share > 1e-4:
-                    counts[text[start:end]] += share
+            rest = after[end]
+            if rest is None:
+                continue
+            for start, score in self.ends[end]:
+                path, other = rest + score, after[start]
+                counts[text[start:end]] += math.exp(before[start] + path - whole)
+                after[start] = path if other is None else log_sum([path, other])
 
 
 def refit(words: DataFrame, scores: dict[str, float]) -> dict[str, float]:
@@ -149,7 +165,7 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: str) -> DataFrame:
     is scored by itself, also where a doc_id repeats; those with a null id are learned from.
     """
     train = F.coalesce(train, F.lit(True))
-    counted = keep(word_counts(docs, train), "words")
+    counted = keep(word_counts(docs, train).sortWithinPartitions("word"), "words")
     ends = docs.where(train).count()
     totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, kinds = totals[0] + ends, totals[1] + (ends > 0)

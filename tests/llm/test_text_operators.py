@@ -243,3 +243,43 @@ def test_toxicity_ignores_who_is_named(spark, docs, empty):
     table = spark.createDataFrame([(n, n % 2) for n in range(20)], "doc_id long, toxic int")
     assert toxicity.score_documents(docs, table).where("score between 0 and 1").count() == docs.count()
     assert toxicity.score_documents(empty, table).count() == 0
+
+
+def test_text_scores_equal_all_segmentations(spark, tokenizers_dir):
+    """Learned piece weights and scores of short words, by listing every way to spell each."""
+    path = os.path.join(tokenizers_dir, lattice_lm.VOCABULARY)
+    texts = ["The cat sat", "the cat ran é漢", "a Cat", None, "dog sat", "the sun"]
+    held_out = {4, 5}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = lattice_lm.load_scores(path)
+
+    def spellings(text, weights):
+        if not text:
+            yield (), 0.0
+        for end in range(1, len(text) + 1):
+            options = [weights[text[:end]]] if text[:end] in weights else []
+            if end == 1 and not options:
+                options = [math.log(lattice_lm.ESCAPE * lattice_lm.UNSEEN)]
+            for own in options:
+                for pieces, rest in spellings(text[end:], weights):
+                    yield (text[:end], *pieces), own + rest
+
+    def chance(word, weights):
+        return math.fsum(math.exp(value) for _, value in spellings("▁" + word, weights))
+
+    train = Counter(w for n, t in enumerate(texts) if n not in held_out for w in (t or "").lower().split())
+    uses = Counter()
+    for word in train:
+        for pieces, value in spellings("▁" + word, weights):
+            for piece in pieces:
+                uses[piece] += math.exp(value) / chance(word, weights)
+    total = math.fsum(uses[piece] + 0.5 for piece in weights)
+    refitted = {piece: math.log((uses[piece] + 0.5) / total) for piece in weights}
+    ends = len(texts) - len(held_out)
+    tokens = sum(train.values()) + ends
+    for row in lattice_lm.score_texts(table, ~F.col("doc_id").isin(*held_out), path).collect():
+        want = math.log10(ends / tokens)
+        for word in (texts[row.doc_id] or "").lower().split():
+            spelled = 0.5 * len(train) / tokens * chance(word, refitted)
+            want += math.log10(spelled + max(train[word] - 0.5, 0) / tokens)
+        assert math.isclose(row.score, want, rel_tol=1e-9), (row, want)
