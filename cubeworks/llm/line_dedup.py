@@ -105,9 +105,10 @@ def line_sets(docs: DataFrame, words: int, ranks: np.ndarray, similarity: float,
     """One row per line with words: doc_id, line (from 0), n and parts of its set of marks.
 
     A mark is a shingle's rank above 57 bits of its hash, so its value sorts by rarity. Parts are
-    ``whole``, a hash of the set, and ``head``, the rarest marks, one of which any similar line
-    has among its own. With ``whole_sets`` they are all ``marks`` and ``parities``: 256 bits, each
-    flipped once for every mark that falls on it; ``docs`` then names the ``lines`` to return.
+    ``whole``, a hash of the set; ``parity``, 64 bits, each flipped once for every mark that falls
+    on it; and ``head``, the rarest marks, one of which any similar line has among its own. With
+    ``whole_sets`` they are all ``marks`` and ``parities``, 256 such bits, and ``docs`` names the
+    ``lines`` to return.
     """
     def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
@@ -135,21 +136,23 @@ def line_sets(docs: DataFrame, words: int, ranks: np.ndarray, similarity: float,
                 marks, owner = marks[new], owner[new]
                 n = np.bincount(owner, minlength=len(row))
                 first = np.cumsum(n) - n
+                bit = np.uint64(1) << (marks & np.uint64(63))
                 if whole_sets:
-                    bit = np.uint64(1) << (marks & np.uint64(63))
                     part = marks >> np.uint64(6) & np.uint64(3)
                     flipped = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first) for k in range(4)]
                     parts = [lists(marks, n), lists(np.stack(flipped, 1).ravel(), np.full(len(n), 4))]
                 else:
                     size = n - np.ceil(n * similarity).astype(np.int64) + 1
                     rare = np.arange(len(marks)) - first[owner] < size[owner]
-                    parts = [pa.array(np.add.reduceat(scatter(marks), first).view(np.int64)), lists(marks[rare], size)]
+                    parts = [pa.array(np.add.reduceat(scatter(marks), first).view(np.int64)),
+                             pa.array(np.bitwise_xor.reduceat(bit, first).view(np.int64)), lists(marks[rare], size)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + begin)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
                      *parts], names=names)
 
     parts = ([StructField("marks", ArrayType(LongType())), StructField("parities", ArrayType(LongType()))] if whole_sets
-             else [StructField("whole", LongType()), StructField("head", ArrayType(LongType()))])
+             else [StructField("whole", LongType()), StructField("parity", LongType()),
+                   StructField("head", ArrayType(LongType()))])
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("line", IntegerType()),
                          StructField("n", IntegerType()), *parts])
     names = schema.names
@@ -198,22 +201,26 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
                   .select("x", "y").distinct(), "copies")
     # Only shingles of two different sets matter, and a set this small is like no other.
     starts = (heads.where(F.col("n") >= similarity / (1 - similarity) - 1e-6)
-              .select("doc_id", "line", "n", "whole", F.posexplode("head").alias("pos", "mark")))
+              .select("doc_id", "line", "n", "parity", "whole", F.posexplode("head").alias("pos", "mark")))
     often = (starts.groupBy("mark").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
              .where("low <> high").select("mark"))
-    met = keep(starts.drop("whole").join(often, "mark", "left_semi").select(at.alias("at"), "n", "pos", "mark")
+    met = keep(starts.join(often, "mark", "left_semi").select(at.alias("at"), "n", "parity", "pos", "mark")
                .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
     discard(heads)
-    firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n")).alias("first"), F.max("at").alias("last"))
+    firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n", "parity")).alias("first"), F.max("at").alias("last"))
               .where("first.at <> last").drop("last"))
     shared = keep(met.join(firsts, "mark"), "shared")
     discard(met)
 
-    def alike(n: Column, m: Column) -> Column:
-        return (n >= similarity * m) & (m >= similarity * n)
+    def alike(a: str, b: str) -> Column:
+        """Whether sizes and parities allow enough in common: two sets differ in no fewer marks than bits."""
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+        return ((n >= similarity * m) & (m >= similarity * n)
+                & (apart * (1 + similarity) <= (n + m) * (1 - similarity)))
 
     # The earliest line with a shingle settles most copies, in one comparison each.
-    near = keep(shared.where((F.col("first.at") < F.col("at")) & alike(F.col("n"), F.col("first.n")))
+    near = keep(shared.alias("own").where((F.col("first.at") < F.col("at")) & alike("own", "first"))
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
     suspects = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
     sets = keep(line_sets(docs.join(suspects, "doc_id"), shingle_words, ranks, similarity, whole_sets=True)
@@ -226,7 +233,7 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # Both heads are in the same order. After the last shingle that they share, no more can be
     # common than is left of the shorter rest; together with those met so far, that must suffice.
     met_so_far = (rest.join(past, (F.col("r.mark") == F.col("p.mark")) & (F.col("p.at") < F.col("r.at"))
-                            & (F.col("p.at") != F.col("r.first.at")) & alike(F.col("r.n"), F.col("p.n")))
+                            & (F.col("p.at") != F.col("r.first.at")) & alike("r", "p"))
                   .groupBy(F.col("r.at").alias("x"), F.col("p.at").alias("y"))
                   .agg(F.count("*").alias("common"), F.max(F.col("r.n") + F.col("p.n")).alias("both"),
                        F.min(F.least(F.col("r.n") - F.col("r.pos"), F.col("p.n") - F.col("p.pos")) - 1).alias("rest")))
