@@ -6,9 +6,10 @@ list of grouping sets, since N dimensions have 2^N of them. Optional small-cell
 drops cells under a minimum count, as sites do before uploading.
 
 Distinct subjects can't be rolled up from finer counts, and counting them level by level would
-shuffle every record once per level. Instead each subject's distinct cells are gathered once and
-rolled up to all levels on the spot; what is left to count are a subject's cells, which need
-no comparing and are summed before they are shuffled.
+shuffle every record once per level. Instead each subject's distinct cells are gathered once, and
+each cell is marked with the dimensions that it has in common with the cells before it. These say
+at which levels the subject is counted already. So subjects with the same cell and marks are added
+up first, and only their sums are rolled up to all levels.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeworks import SENTINEL
@@ -34,16 +35,29 @@ def count_subjects(rows: DataFrame, subject: str, dims: Sequence[str], levels: S
     Rows without a subject are left out. A subject's cells fit in one row, as there are no more
     of them than cells in the finest level, however many rows it has.
     """
+    bits = {d: 1 << i for i, d in enumerate(dims)}
     cells = (rows.where(F.col(subject).isNotNull()).groupBy(*by, subject)
              .agg(F.collect_set(F.struct(*dims)).alias("cells")))
 
-    def level(kept: Sequence[str]):
-        return F.array_distinct(F.transform("cells", lambda cell: F.struct(
-            F.lit(",".join(kept)).alias("level"),
-            *[(cell[d] if d in kept else F.lit(None).cast(rows.schema[d].dataType)).alias(d) for d in dims])))
+    def in_common(cell: Column, other: Column) -> Column:
+        return sum((F.when(cell[d].eqNullSafe(other[d]), F.lit(bit)).otherwise(F.lit(0))
+                    for d, bit in bits.items()), F.lit(0))
 
-    rolled = cells.select(*by, F.explode(F.concat(*map(level, levels))).alias("cell")).select(*by, "cell.*")
-    return (rolled.groupBy(*by, "level", *dims).agg(F.count("*").alias(measure))
+    def marked(cell: Column, at: Column) -> Column:
+        before = F.transform(F.slice("cells", F.lit(1), at), lambda other: in_common(cell, other))
+        return F.struct(*[cell[d].alias(d) for d in dims], F.array_sort(F.array_distinct(before)).alias("met"))
+
+    finest = (cells.select(*by, F.explode(F.transform("cells", marked)).alias("cell")).select(*by, "cell.*")
+              .groupBy(*by, *dims, "met").agg(F.count("*").alias(measure)))
+    # A subject counts in a cell of a level unless an earlier cell has all dimensions of the level in common.
+    every = F.array(*[F.struct(F.lit(",".join(kept)).alias("level"), F.lit(sum(bits[d] for d in kept)).alias("kept"))
+                      for kept in levels])
+    new = F.filter(every, lambda level: ~F.exists(
+        "met", lambda mark: mark.bitwiseAND(level["kept"]) == level["kept"]))
+    rolled = finest.select(*by, measure, *dims, F.explode(new).alias("at")).select(
+        *by, measure, "at.level", *[F.when(F.col("at.kept").bitwiseAND(F.lit(bit)) != 0, F.col(d)).alias(d)
+                                    for d, bit in bits.items()])
+    return (rolled.groupBy(*by, "level", *dims).agg(F.sum(measure).alias(measure))
             .select(*by, measure, *dims))
 
 

@@ -54,8 +54,11 @@ def build_site_cubes(spark: SparkSession, base_dir: str) -> DataFrame:
                  .join(table("region", "r_regionkey", "r_name"), F.col("n_regionkey") == F.col("r_regionkey")))
     orders = (table("orders", "o_orderkey", "o_custkey", "o_orderpriority")
               .join(customers, F.col("o_custkey") == F.col("c_custkey")).where("r_name is not null"))
-    records = table("lineitem", "l_orderkey", "l_returnflag", "l_linestatus", "l_shipdate").join(
-        orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    # Rolling up costs more time than the size of the rows suggests, by which adaptive execution
+    # would pack them into a few long tasks. A given number of partitions is left as it is.
+    lines = (table("lineitem", "l_orderkey", "l_returnflag", "l_linestatus", "l_shipdate")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "l_orderkey"))
+    records = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return site_cubes(records.select(
         F.col("r_name").alias("site"), "o_orderkey", F.col("o_orderpriority").alias("priority"),
         F.col("l_returnflag").alias("return_flag"), F.col("l_linestatus").alias("line_status"),
