@@ -1,10 +1,11 @@
 """The upload service as a stream: arriving files keep aggregates, flat tables and the catalog
 current.
 
-Each micro-batch reads the rows of its own files only and keeps them in the store, beside one
-line per file saying whose it is, when it was sent and how many rows it has. From those the
-tables that the batch touches are worked out anew: which files are valid, which one counts for
-each site, and the sums over the sites. So a new upload replaces its site's earlier one, and late
+Each micro-batch counts the rows of its own files and keeps one line per file saying whose it is,
+when it was sent and how many rows it has. From those lines the tables that the batch touches are
+worked out anew: which files are valid, which one counts for each site, and the sums over the
+sites. The rows of a file are copied to the store once it counts; most uploads that a newer one
+has replaced by then are never copied. So a new upload replaces its site's earlier one, and late
 files, another division into micro-batches or a restart lead to the same tables.
 
 Everything a micro-batch writes carries its number and replaces what an earlier attempt at the
@@ -37,7 +38,7 @@ CATALOG = ("id string, study string, name string, version string, site string, t
 
 
 def _stored_rows(spark: SparkSession, store: str, kind: str, batch_id: int) -> DataFrame:
-    """Rows of all files of one kind that arrived up to a micro-batch."""
+    """Rows of all files of one kind that have counted in a micro-batch up to this one."""
     table = ROW_TABLES[kind]
     text = [T.StructField(c, T.StringType()) for c in ("site", *AGGREGATE_KEY)]
     schema = T.StructType(SCHEMAS[table].fields + text + [T.StructField("batch_id", T.LongType())])
@@ -46,7 +47,7 @@ def _stored_rows(spark: SparkSession, store: str, kind: str, batch_id: int) -> D
 
 
 def _keep_arrivals(spark: SparkSession, base_dir: str, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Store the rows of the batch's cube and flat files, and a line for each file."""
+    """Store a line for each of the batch's cube and flat files."""
     raw = Tables(spark, base_dir)
     number = F.lit(batch_id).cast("long").alias("batch_id")
     sink.write_table(
@@ -57,21 +58,34 @@ def _keep_arrivals(spark: SparkSession, base_dir: str, store: str, batch: DataFr
     arrived = spark.read.parquet(f"{store}/arrived/batch_id={batch_id}")
     known = T.StructType.fromDDL(FILES)
     arrived = arrived.select(*[F.col(f.name).cast(f.dataType) for f in known if f.name in arrived.columns])
-    first, last, files = arrived.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
-    counts = []
-    for kind, table in ROW_TABLES.items():
-        # The range lets the scan skip what was uploaded long before.
-        rows = getattr(raw, table).where(F.col("file_id").between(F.lit(first), F.lit(last)))
-        mine = merge.contributed_cells(rows, arrived, kind, files)
-        sink.write_table(mine.select("*", number).hint("rebalance", *AGGREGATE_KEY),
-                         f"{store}/rows/{table}", [*AGGREGATE_KEY, "batch_id"])
-        counts.append(mine.groupBy("file_id").agg(F.count("*").alias("n_rows")))
+    counts = [_rows_of(raw, kind, arrived).groupBy("file_id").agg(F.count("*").alias("n_rows")) for kind in ROW_TABLES]
     sizes = reduce(DataFrame.unionByName, counts)
     sink.write_table(arrived.join(sizes, "file_id", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
                      .select("*", number), f"{store}/files", ["batch_id"])
 
 
-def _refresh_aggregates(spark: SparkSession, store: str, files: DataFrame, touched: DataFrame,
+def _rows_of(raw: Tables, kind: str, files: DataFrame) -> DataFrame:
+    """Uploaded rows of those ``files`` that are of one kind."""
+    first, last, number = files.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
+    # The range lets the scan skip what was uploaded long before.
+    rows = getattr(raw, ROW_TABLES[kind]).where(F.col("file_id").between(F.lit(first), F.lit(last)))
+    return merge.contributed_cells(rows, files, kind, number)
+
+
+def _keep_rows(spark: SparkSession, base_dir: str, store: str, kind: str, chosen: DataFrame, batch_id: int) -> None:
+    """Copy the rows of the ``chosen`` files of one kind to the store, if no earlier batch did."""
+    def stored() -> DataFrame:
+        return (_stored_rows(spark, store, kind, batch_id - 1)
+                .join(chosen.select(*AGGREGATE_KEY).distinct(), AGGREGATE_KEY, "left_semi").select("file_id").distinct())
+
+    before = sink.if_present(stored, spark, T.StructType([T.StructField("file_id", T.LongType())]))
+    new = chosen.where(F.col("kind") == kind).join(before, "file_id", "left_anti").checkpoint()
+    rows = _rows_of(Tables(spark, base_dir), kind, new).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    sink.write_table(rows.hint("rebalance", *AGGREGATE_KEY), f"{store}/rows/{ROW_TABLES[kind]}",
+                     [*AGGREGATE_KEY, "batch_id"])
+
+
+def _refresh_aggregates(spark: SparkSession, base_dir: str, store: str, files: DataFrame, touched: DataFrame,
                         batch_id: int) -> DataFrame:
     """Rebuild the aggregates of the ``touched`` package versions; return their catalog rows."""
     uploads = files.join(touched, AGGREGATE_KEY, "left_semi")
@@ -84,6 +98,7 @@ def _refresh_aggregates(spark: SparkSession, store: str, files: DataFrame, touch
     totals = []
     for kind, family in FAMILY_NAMES.items():
         _, dims = FAMILIES[kind]
+        _keep_rows(spark, base_dir, store, kind, chosen, batch_id)
         cells = (_stored_rows(spark, store, kind, batch_id).join(touched, AGGREGATE_KEY, "left_semi")
                  .join(chosen.select("file_id"), "file_id", "left_semi"))
         # Replaces exactly the package versions that have rows here.
@@ -98,10 +113,16 @@ def _refresh_aggregates(spark: SparkSession, store: str, files: DataFrame, touch
                     "version", nothing.alias("site"), nothing.alias("type"), "total"))
 
 
-def _refresh_flats(files: DataFrame, touched: DataFrame) -> DataFrame:
-    """Catalog rows of the ``touched`` flat tables; one whose current file is empty has no total."""
+def _refresh_flats(spark: SparkSession, base_dir: str, store: str, files: DataFrame, touched: DataFrame,
+                   batch_id: int) -> DataFrame:
+    """Store the current rows of the ``touched`` flat tables and return their catalog rows.
+
+    A table whose current file is empty has no total.
+    """
     uploads = files.where("columns is not null").join(touched, flat.FLAT_KEY, "left_semi")
     current = flat.current_flat_files(uploads).join(uploads.select("file_id", "n_rows"), "file_id")
+    current = current.withColumn("kind", F.lit("flat")).checkpoint()
+    _keep_rows(spark, base_dir, store, "flat", current, batch_id)
     return current.select(
         F.col("table_id").alias("id"), "study", F.concat_ws("__", "package", "site").alias("name"), "version",
         "site", F.lit("flat").alias("type"), F.when(F.col("n_rows") > 0, F.col("n_rows")).alias("total"))
@@ -118,9 +139,10 @@ def start_upload_stream(spark: SparkSession, objects: DataFrame, base_dir: str,
         files = spark.read.schema(FILES).parquet(f"{store}/files").where(F.col("batch_id") <= batch_id)
         is_cube = F.col("kind").isin(*FAMILIES)
         new = files.where(F.col("batch_id") == batch_id)
-        cubes = _refresh_aggregates(spark, store, files.where(is_cube).drop("batch_id"),
+        cubes = _refresh_aggregates(spark, base_dir, store, files.where(is_cube).drop("batch_id"),
                                     new.where(is_cube).select(*AGGREGATE_KEY).distinct(), batch_id)
-        flats = _refresh_flats(files.where(~is_cube), new.where(~is_cube).select(*flat.FLAT_KEY).distinct())
+        flats = _refresh_flats(spark, base_dir, store, files.where(~is_cube),
+                               new.where(~is_cube).select(*flat.FLAT_KEY).distinct(), batch_id)
         sink.write_table(cubes.unionByName(flats).withColumn("batch_id", F.lit(batch_id)),
                          f"{store}/catalog_updates", ["batch_id"])
 
@@ -144,7 +166,7 @@ def current_aggregate(spark: SparkSession, store: str, kind: str) -> DataFrame:
 
 
 def current_flat_rows(spark: SparkSession, store: str) -> DataFrame:
-    """Rows of each site's current flat tables, chosen from all that arrived."""
+    """Rows of each site's current flat tables, chosen by all files that arrived."""
     files = spark.read.schema(FILES).parquet(f"{store}/files").where("kind = 'flat' and columns is not null")
     rows = _stored_rows(spark, store, "flat", 2**62)
     return (rows.join(flat.current_flat_files(files).select("file_id"), "file_id", "left_semi")
