@@ -3,160 +3,76 @@
 An exact set-similarity join on the five-word shingles of each line. Shingles are ordered
 from rare to common, so two similar lines must share one of their first few; length and
 position rule out most remaining candidates, and the Jaccard similarity of the full sets
-decides. Splitting and hashing run on Arrow batches, as Spark interprets functions on
-arrays element by element; joins and groupings are DataFrame operations.
+decides. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from cubeworks.llm.scratch import discard, keep
 
 #: Shingle counts are kept for this many hash classes, whatever the size of the corpus.
 #: They only order shingles; sharing a class costs candidates, never a match.
 CLASSES = 1 << 16
-#: Bytes of text hashed at once. A longer text is hashed alone.
-BLOCK = 1 << 18
 
 
-def scatter(values: np.ndarray) -> np.ndarray:
-    """Spread unsigned 64-bit numbers evenly, different ones staying different."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+def lines_of(docs: DataFrame) -> DataFrame:
+    """One row per line with words: ``line`` (from 0), its lower-case text and the other columns."""
+    others = [c for c in docs.columns if c != "text"]
+    lines = docs.select(*others, F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
+    return lines.where(F.col("text").rlike(r"[^\x09-\x0D ]"))
+
+
+def with_words(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``. Blanks split them fastest, so rare white space becomes blanks first."""
+    text = F.col("text")
+    odd = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\f")
+    blanks = F.when(odd, F.translate(text, "\t\r\x0b\f", "    ")).otherwise(text)
+    return lines.withColumn("words", F.array_remove(F.split(blanks, " "), "")).drop("text")
 
 
-#: Factors of bytes by value and of bytes and words by place. White space counts nothing.
-BYTES = scatter(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-BYTES[[9, 10, 11, 12, 13, 32]] = 0
-PLACES = scatter(np.arange(1001, 5097, dtype=np.uint64)) | np.uint64(1)
+def starts_of(words: int) -> Column:
+    """Where the shingles of a line begin. A line with fewer than ``words`` words is one shingle."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - words, F.lit(0)))
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a column of texts into (first row, offsets, bytes) of about ``BLOCK`` bytes."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, "right")) - 1)
-        yield row, offsets[row:end + 1] - offsets[row], data[offsets[row]:offsets[end]]
-        row = end
+def shingle(start: Column, words: int) -> Column:
+    """The hash of the shingle at ``start``; places past the end of the line add nothing to it."""
+    return F.xxhash64(*[F.get("words", start + k) for k in range(words)])
 
 
-def shingles(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """Lines with words, as ``row`` and ``line``, and their shingles, as ``owner`` and ``hashes``.
+def shingle_ranks(lines: DataFrame, words: int) -> Column:
+    """For each class of shingles, the number of binary digits of its count in all lines.
 
-    ``owner`` is the position of the shingle's line in ``row`` and ``line``. A line with fewer
-    than ``words`` words has all of them as its one shingle.
+    The digits stand above 57 bits, where marks hold them.
     """
-    factors = BYTES[data]
-    word = factors != 0
-    after_gap = np.append(True, ~word[:-1])[:len(data)]
-    after_gap[offsets[:-1][offsets[:-1] < len(data)]] = True
-    at = np.flatnonzero(word & after_gap)
-    if not len(at):
-        nothing = np.zeros(0, np.int64)
-        return nothing, nothing, nothing, nothing.astype(np.uint64)
-    place = np.arange(at[0], len(data)) - np.repeat(at, np.diff(at, append=len(data)))
-    hashed = scatter(np.add.reduceat(factors[at[0]:] * PLACES[place & len(PLACES) - 1], at - at[0]))
-
-    breaks = np.flatnonzero(data == 10)
-    row = np.searchsorted(offsets, at, "right") - 1
-    line = np.searchsorted(breaks, at) - np.searchsorted(breaks, offsets)[row]
-    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(line) != 0)))
-    count = np.diff(first, append=len(at))
-    owner = np.repeat(np.arange(len(first)), count)
-
-    starts = np.flatnonzero(np.arange(len(at)) + words <= (first + count)[owner])
-    last = max(len(at) - words + 1, 0)
-    full = sum(hashed[k:k + last] * PLACES[k] for k in range(words))[starts]
-    short = np.flatnonzero(count < words)
-    whole = np.add.reduceat(hashed * PLACES[np.arange(len(at)) - first[owner] & len(PLACES) - 1], first)[short]
-    return (row[first], line[first], np.append(owner[starts], short),
-            scatter(np.append(full, whole + count[short].astype(np.uint64))))
-
-
-def shingle_ranks(docs: DataFrame, words: int) -> np.ndarray:
-    """For each class of shingles, the number of binary digits of its count in all lines."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            for _, offsets, data in blocks(batch.column(0)):
-                *_, hashes = shingles(offsets, data, words)
-                counts += np.bincount((hashes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(counts)],
-                                         names=["class", "n"])
-
-    ranks = np.zeros(CLASSES, np.uint64)
-    for found in docs.select("text").mapInArrow(run, "class int, n long").groupBy("class").agg(F.sum("n")).collect():
-        ranks[found[0]] = found[1].bit_length()
-    return ranks
-
-
-def line_sets(docs: DataFrame, words: int, ranks: np.ndarray, similarity: float, whole_sets: bool) -> DataFrame:
-    """One row per line with words: doc_id, line (from 0), n and parts of its set of marks.
-
-    A mark is a shingle's rank above 57 bits of its hash, so its value sorts by rarity. Parts are
-    ``whole``, a hash of the set; ``parity``, 64 bits, each flipped once for every mark that falls
-    on it; and ``head``, the rarest marks, one of which any similar line has among its own. With
-    ``whole_sets`` they are all ``marks`` and ``parities``, 256 such bits, and ``docs`` names the
-    ``lines`` to return.
+    counts = dict(lines.select("words", F.explode(starts_of(words)).alias("start"))
+                  .groupBy(shingle(F.col("start"), words).bitwiseAND(F.lit(CLASSES - 1)).alias("class"))
+                  .count().collect())
+    ranks = ",".join(str(counts.get(k, 0).bit_length() << 57) for k in range(CLASSES))
+    return F.split(F.lit(ranks), ",").cast("array<long>")
+
+
+def with_marks(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
+    """Replace ``words`` by ``marks``: a line's distinct shingles, rarest first.
+
+    A mark is a shingle's rank above 57 bits of its hash, so its value sorts by rarity.
     """
-    def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
-                                        pa.array(values.view(np.int64)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, offsets, data in blocks(batch.column(1)):
-                row, line, owner, hashes = shingles(offsets, data, words)
-                if whole_sets:
-                    asked = batch.column(2).slice(begin, len(offsets) - 1)
-                    asked_rows = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
-                    wanted = np.isin(row << 32 | line, asked_rows << 32 | asked.flatten().to_numpy())
-                    chosen = wanted[owner]
-                    owner, hashes = (np.cumsum(wanted) - 1)[owner[chosen]], hashes[chosen]
-                    row, line = row[wanted], line[wanted]
-                if not len(row):
-                    continue
-                marks = ranks[hashes & np.uint64(CLASSES - 1)] << np.uint64(57) | hashes >> np.uint64(7)
-                order = np.argsort(marks)
-                # Sorting small numbers stably is fastest in their smallest type.
-                order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(row))), kind="stable")]
-                marks, owner = marks[order], owner[order]
-                new = np.append(True, (np.diff(owner) != 0) | (marks[1:] != marks[:-1]))
-                marks, owner = marks[new], owner[new]
-                n = np.bincount(owner, minlength=len(row))
-                first = np.cumsum(n) - n
-                bit = np.uint64(1) << (marks & np.uint64(63))
-                if whole_sets:
-                    part = marks >> np.uint64(6) & np.uint64(3)
-                    flipped = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first) for k in range(4)]
-                    parts = [lists(marks, n), lists(np.stack(flipped, 1).ravel(), np.full(len(n), 4))]
-                else:
-                    size = n - np.ceil(n * similarity).astype(np.int64) + 1
-                    rare = np.arange(len(marks)) - first[owner] < size[owner]
-                    parts = [pa.array(np.add.reduceat(scatter(marks), first).view(np.int64)),
-                             pa.array(np.bitwise_xor.reduceat(bit, first).view(np.int64)), lists(marks[rare], size)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + begin)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
-                     *parts], names=names)
-
-    parts = ([StructField("marks", ArrayType(LongType())), StructField("parities", ArrayType(LongType()))] if whole_sets
-             else [StructField("whole", LongType()), StructField("parity", LongType()),
-                   StructField("head", ArrayType(LongType()))])
-    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), StructField("line", IntegerType()),
-                         StructField("n", IntegerType()), *parts])
-    names = schema.names
-    return docs.select("doc_id", "text", *["lines"] * whole_sets).mapInArrow(run, schema)
+    def mark(hashed: Column) -> Column:
+        rank = F.get(ranks, hashed.bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+        return rank.bitwiseOR(F.shiftrightunsigned(hashed, 7))
+
+    hashes = F.transform(starts_of(words), lambda start: shingle(start, words))
+    return lines.withColumn("marks", F.sort_array(F.array_distinct(F.transform(hashes, mark)))).drop("words")
+
+
+def parity_of(marks: Column) -> Column:
+    """64 bits, each flipped once for every mark that falls on it."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(marks, F.lit(0).cast("long"), lambda bits, mark: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, mark.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -189,9 +105,15 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9
-    docs = docs.where("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
-    ranks = shingle_ranks(docs, shingle_words)
-    heads = keep(line_sets(docs, shingle_words, ranks, similarity, whole_sets=False), "heads")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    lines = with_words(lines_of(docs))
+    ranks = shingle_ranks(lines, shingle_words)
+    marks, size = F.col("marks"), F.size("marks")
+    # Any similar line has one of these rarest marks among its own.
+    head = F.slice("marks", 1, (size - F.ceil(size * similarity) + 1).cast("int"))
+    heads = keep(with_marks(lines, shingle_words, ranks).select(
+        "doc_id", "line", size.alias("n"), F.xxhash64("marks").alias("whole"), parity_of(marks).alias("parity"),
+        head.alias("head")), "heads")
     at = F.struct("doc_id", "line")
 
     # Lines with equal sets need no comparison; the first of them stands for all.
@@ -202,8 +124,8 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # Only shingles of two different sets matter, and a set this small is like no other.
     starts = (heads.where(F.col("n") >= similarity / (1 - similarity) - 1e-6)
               .select("doc_id", "line", "n", "parity", "whole", F.posexplode("head").alias("pos", "mark")))
-    often = (starts.groupBy("mark").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where("low <> high").select("mark"))
+    often = keep(starts.groupBy("mark").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                 .where("low <> high").select("mark"), "often")
     met = keep(starts.join(often, "mark", "left_semi").select(at.alias("at"), "n", "parity", "pos", "mark")
                .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
     discard(heads)
@@ -223,8 +145,11 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     near = keep(shared.alias("own").where((F.col("first.at") < F.col("at")) & alike("own", "first"))
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
     suspects = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
-    sets = keep(line_sets(docs.join(suspects, "doc_id"), shingle_words, ranks, similarity, whole_sets=True)
-                .select(at.alias("at"), "n", "marks", "parities"), "sets")
+    chosen = lines_of(docs.join(suspects, "doc_id")).where(F.array_contains("lines", F.col("line"))).drop("lines")
+    parities = F.array(*[parity_of(F.filter("marks", lambda mark: F.shiftright(mark, 6).bitwiseAND(F.lit(3)) == k))
+                         for k in range(4)])
+    sets = keep(with_marks(with_words(chosen), shingle_words, ranks)
+                .select(at.alias("at"), size.alias("n"), "marks", parities.alias("parities")), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.

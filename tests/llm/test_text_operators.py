@@ -160,6 +160,13 @@ def test_lines_exactly_as_similar_as_asked_are_repeats(spark):
     assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(2, 0, 1, 0)]
 
 
+def test_repeated_lines_need_dataframe_operations_only(spark, monkeypatch):
+    table = spark.createDataFrame([(1, "all rights reserved\n\tAll\x0brights\r\freserved ")], "doc_id long, text string")
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.delattr(type(table), name)
+    assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(1, 1, 1, 0)]
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     rng = random.Random(2)
     rows = [(n, " ".join(["w"] * rng.randint(1, 40)), f"s{n % 4}" if n % 5 else None) for n in range(600)]
