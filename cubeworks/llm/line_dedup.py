@@ -46,13 +46,13 @@ def shingle(start: Column, words: int) -> Column:
 def shingle_ranks(lines: DataFrame, words: int) -> Column:
     """For each class of shingles, the number of binary digits of its count in all lines.
 
-    The digits stand above 57 bits, where marks hold them.
+    Small numbers, as the driver keeps a description of every plan that holds them.
     """
     counts = dict(lines.select("words", F.explode(starts_of(words)).alias("start"))
                   .groupBy(shingle(F.col("start"), words).bitwiseAND(F.lit(CLASSES - 1)).alias("class"))
                   .count().collect())
-    ranks = ",".join(str(counts.get(k, 0).bit_length() << 57) for k in range(CLASSES))
-    return F.split(F.lit(ranks), ",").cast("array<long>")
+    ranks = ",".join(str(counts.get(k, 0).bit_length()) for k in range(CLASSES))
+    return F.split(F.lit(ranks), ",").cast("array<tinyint>")
 
 
 def with_marks(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
@@ -61,8 +61,8 @@ def with_marks(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
     A mark is a shingle's rank above 57 bits of its hash, so its value sorts by rarity.
     """
     def mark(hashed: Column) -> Column:
-        rank = F.get(ranks, hashed.bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
-        return rank.bitwiseOR(F.shiftrightunsigned(hashed, 7))
+        rank = F.get(ranks, hashed.bitwiseAND(F.lit(CLASSES - 1)).cast("int")).cast("long")
+        return F.shiftleft(rank, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
     hashes = F.transform(starts_of(words), lambda start: shingle(start, words))
     return lines.withColumn("marks", F.sort_array(F.array_distinct(F.transform(hashes, mark)))).drop("words")

@@ -167,6 +167,17 @@ def test_repeated_lines_need_dataframe_operations_only(spark, monkeypatch):
     assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(1, 1, 1, 0)]
 
 
+def test_plans_with_shingle_ranks_stay_short(spark):
+    # Enough different shingles to give most classes a count.
+    rows = [(n, " ".join(str(1000 * n + k) for k in range(1000))) for n in range(150)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = line_dedup.with_words(line_dedup.lines_of(table))
+    marks = line_dedup.with_marks(lines, 5, line_dedup.shingle_ranks(lines, 5))
+    # The driver keeps the descriptions of many plans, so each may take a few characters a class.
+    assert len(marks._jdf.queryExecution().executedPlan().toString()) < 8 * line_dedup.CLASSES
+    assert len(marks.first().marks) == 996
+
+
 def test_mixing_meets_targets(spark, docs, empty):
     rng = random.Random(2)
     rows = [(n, " ".join(["w"] * rng.randint(1, 40)), f"s{n % 4}" if n % 5 else None) for n in range(600)]
