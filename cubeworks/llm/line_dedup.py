@@ -22,15 +22,19 @@ def lines_of(docs: DataFrame) -> DataFrame:
     """One row per line with words: ``line`` (from 0), its lower-case text and the other columns."""
     others = [c for c in docs.columns if c != "text"]
     lines = docs.select(*others, F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
-    return lines.where(F.col("text").rlike(r"[^\x09-\x0D ]"))
+    return lines.where(F.ltrim("text", F.lit(" \t\n\x0b\f\r")) != "")
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words``. Blanks split them fastest, so rare white space becomes blanks first."""
+    """Replace ``text`` by the hashes of its ``words``, as shingles overlap and numbers combine faster than texts.
+
+    Blanks split words fastest, so rare white space becomes blanks first.
+    """
     text = F.col("text")
     odd = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\f")
     blanks = F.when(odd, F.translate(text, "\t\r\x0b\f", "    ")).otherwise(text)
-    return lines.withColumn("words", F.array_remove(F.split(blanks, " "), "")).drop("text")
+    words = F.array_remove(F.split(blanks, " "), "")
+    return lines.withColumn("words", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
 
 
 def starts_of(words: int) -> Column:
@@ -62,7 +66,8 @@ def with_marks(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
     """
     def mark(hashed: Column) -> Column:
         rank = F.get(ranks, hashed.bitwiseAND(F.lit(CLASSES - 1)).cast("int")).cast("long")
-        return F.shiftleft(rank, 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
+        # Numbers that can't be null sort much faster.
+        return F.coalesce(F.shiftleft(rank, 57), F.lit(0).cast("long")).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
     hashes = F.transform(starts_of(words), lambda start: shingle(start, words))
     return lines.withColumn("marks", F.sort_array(F.array_distinct(F.transform(hashes, mark)))).drop("words")
