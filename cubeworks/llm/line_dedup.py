@@ -1,9 +1,10 @@
 """Remove lines that nearly repeat an earlier line, within or across documents.
 
-An exact set-similarity join on the five-word shingles of each line. Shingles are ordered
-from rare to common, so two similar lines must share one of their first few; length and
-position rule out most remaining candidates, and the Jaccard similarity of the full sets
-decides. Only DataFrame functions are used.
+An exact set-similarity join on the five-word shingles of each line. In any fixed order of
+shingles, two similar lines must share several of their first few. Most lines share too few
+with all others together and are done. The rest are compared with shingles ordered from rare to
+common; length and position rule out most remaining candidates, and the Jaccard similarity of
+the full sets decides. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from cubeworks.llm.scratch import discard, keep
 #: Shingle counts are kept for this many hash classes, whatever the size of the corpus.
 #: They only order shingles; sharing a class costs candidates, never a match.
 CLASSES = 1 << 16
+#: How many of a line's first shingles other lines must have before it is compared. Each one more
+#: adds a shingle per line to those matched, and leaves fewer lines that share some by chance.
+IN_COMMON = 3
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -25,26 +29,38 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("text", F.lit(" \t\n\x0b\f\r")) != "")
 
 
-def with_words(lines: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its ``words``, as shingles overlap and numbers combine faster than texts.
+def hashed_words() -> Column:
+    """The hashes of the words of ``text``, as shingles overlap and numbers combine faster than texts.
 
     Blanks split words fastest, so rare white space becomes blanks first.
     """
     text = F.col("text")
     odd = text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\f")
     blanks = F.when(odd, F.translate(text, "\t\r\x0b\f", "    ")).otherwise(text)
-    words = F.array_remove(F.split(blanks, " "), "")
-    return lines.withColumn("words", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
+    return F.transform(F.array_remove(F.split(blanks, " "), ""), lambda word: F.xxhash64(word))
+
+
+def with_words(lines: DataFrame) -> DataFrame:
+    """Replace ``text`` by the hashes of its ``words``."""
+    return lines.withColumn("words", hashed_words()).drop("text")
+
+
+def shingle(hashed: Column, first: Column, start: Column, words: int) -> Column:
+    """The hash of the shingle of word ``first`` at ``start``; places past the end of the line add nothing to it."""
+    return F.xxhash64(first, *[F.get(hashed, start + k) for k in range(1, words)])
 
 
-def starts_of(words: int) -> Column:
-    """Where the shingles of a line begin. A line with fewer than ``words`` words is one shingle."""
-    return F.sequence(F.lit(0), F.greatest(F.size("words") - words, F.lit(0)))
+def first_words(hashed: Column, words: int) -> Column:
+    """The words that begin a shingle. A line with fewer than ``words`` words is one shingle."""
+    return F.slice(hashed, F.lit(1), F.greatest(F.size(hashed) - (words - 1), F.lit(1)))
 
 
-def shingle(start: Column, words: int) -> Column:
-    """The hash of the shingle at ``start``; places past the end of the line add nothing to it."""
-    return F.xxhash64(*[F.get("words", start + k) for k in range(words)])
+def shingles(hashed: Column, words: int) -> Column:
+    """The distinct shingles of a line with these hashed words."""
+    # As the only element of an array, the words are a variable that is read once a line, not once a shingle.
+    found = F.transform(F.array(hashed), lambda own: F.transform(
+        first_words(own, words), lambda first, start: shingle(own, first, start, words)))
+    return F.array_distinct(F.get(found, F.lit(0)))
 
 
 def shingle_ranks(lines: DataFrame, words: int) -> Column:
@@ -52,9 +68,10 @@ def shingle_ranks(lines: DataFrame, words: int) -> Column:
 
     Small numbers, as the driver keeps a description of every plan that holds them.
     """
-    counts = dict(lines.select("words", F.explode(starts_of(words)).alias("start"))
-                  .groupBy(shingle(F.col("start"), words).bitwiseAND(F.lit(CLASSES - 1)).alias("class"))
-                  .count().collect())
+    hashed = F.col("words")
+    found = shingle(hashed, F.col("first"), F.col("start"), words)
+    counts = dict(lines.select("words", F.posexplode(first_words(hashed, words)).alias("start", "first"))
+                  .groupBy(found.bitwiseAND(F.lit(CLASSES - 1)).alias("class")).count().collect())
     ranks = ",".join(str(counts.get(k, 0).bit_length()) for k in range(CLASSES))
     return F.split(F.lit(ranks), ",").cast("array<tinyint>")
 
@@ -69,8 +86,14 @@ def with_marks(lines: DataFrame, words: int, ranks: Column) -> DataFrame:
         # Numbers that can't be null sort much faster.
         return F.coalesce(F.shiftleft(rank, 57), F.lit(0).cast("long")).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
-    hashes = F.transform(starts_of(words), lambda start: shingle(start, words))
-    return lines.withColumn("marks", F.sort_array(F.array_distinct(F.transform(hashes, mark)))).drop("words")
+    marks = F.array_distinct(F.transform(shingles(F.col("words"), words), mark))
+    return lines.withColumn("marks", F.sort_array(marks)).drop("words")
+
+
+def head_of(ordered: Column, similarity: float, shared: int = 1) -> Column:
+    """The first of a line's ordered shingles: any similar line has ``shared`` of them among its own first."""
+    size = F.size(ordered)
+    return F.slice(ordered, F.lit(1), (size - F.ceil(size * similarity) + shared).cast("int"))
 
 
 def parity_of(marks: Column) -> Column:
@@ -82,20 +105,10 @@ def parity_of(marks: Column) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The lines of ``pairs`` (line ``x``, earlier line ``y``) whose sets are similar enough."""
-    def beside(rows: DataFrame, value: Column) -> DataFrame:
-        return (rows.join(sets.select(F.col("at").alias("x"), value.alias("a")), "x")
-                .join(sets.select(F.col("at").alias("y"), value.alias("b")), "y"))
-
-    def enough(shared: Column, both: Column) -> Column:
-        return shared >= similarity * (both - shared)
-
-    bits = F.struct("n", "parities")
-    apart = sum(F.bit_count(F.get("a.parities", F.lit(k)).bitwiseXOR(F.get("b.parities", F.lit(k)))) for k in range(4))
-    both = F.col("a.n") + F.col("b.n")
-    likely = keep(beside(pairs, bits).where(enough((both - apart) / 2, both))
-                  .select("x", "y").distinct(), "likely")
     shared = F.size(F.array_intersect("a", "b"))
-    return (beside(likely, F.col("marks")).where(enough(shared, F.size("a") + F.size("b")))
+    return (pairs.join(sets.select(F.col("at").alias("x"), F.col("marks").alias("a")), "x")
+            .join(sets.select(F.col("at").alias("y"), F.col("marks").alias("b")), "y")
+            .where(shared >= similarity * (F.size("a") + F.size("b") - shared))
             .select("x", "y"))
 
 
@@ -111,33 +124,39 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # Rounded products must not exclude pairs that are exactly as similar as asked.
     similarity -= 1e-9
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = with_words(lines_of(docs))
-    ranks = shingle_ranks(lines, shingle_words)
-    marks, size = F.col("marks"), F.size("marks")
-    # Any similar line has one of these rarest marks among its own.
-    head = F.slice("marks", 1, (size - F.ceil(size * similarity) + 1).cast("int"))
-    heads = keep(with_marks(lines, shingle_words, ranks).select(
-        "doc_id", "line", size.alias("n"), F.xxhash64("marks").alias("whole"), parity_of(marks).alias("parity"),
-        head.alias("head")), "heads")
     at = F.struct("doc_id", "line")
+    ordered = F.col("ordered")
+    heads = keep(lines_of(docs).withColumn("ordered", F.sort_array(shingles(hashed_words(), shingle_words))).select(
+        "doc_id", "line", F.size(ordered).alias("n"), F.xxhash64(ordered).alias("whole"),
+        head_of(ordered, similarity, IN_COMMON).alias("head")), "heads")
 
     # Lines with equal sets need no comparison; the first of them stands for all.
-    equal = (heads.groupBy("whole", "n").agg(F.min(at).alias("y"), F.max(at).alias("last"))
-             .where("y <> last").drop("last"))
-    copies = keep(heads.select(at.alias("x"), "whole", "n").join(equal, ["whole", "n"]).where("x <> y")
-                  .select("x", "y").distinct(), "copies")
+    repeated = heads.groupBy("whole", "n").count().where("count > 1").drop("count")
+    equal = keep(heads.select(at.alias("x"), "whole", "n").join(repeated, ["whole", "n"]), "equal")
+    copies = keep(equal.join(equal.groupBy("whole", "n").agg(F.min("x").alias("y")), ["whole", "n"])
+                  .where("x <> y").select("x", "y").distinct(), "copies")
     # Only shingles of two different sets matter, and a set this small is like no other.
     starts = (heads.where(F.col("n") >= similarity / (1 - similarity) - 1e-6)
-              .select("doc_id", "line", "n", "parity", "whole", F.posexplode("head").alias("pos", "mark")))
-    often = keep(starts.groupBy("mark").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-                 .where("low <> high").select("mark"), "often")
-    met = keep(starts.join(often, "mark", "left_semi").select(at.alias("at"), "n", "parity", "pos", "mark")
-               .join(copies.select(F.col("x").alias("at")), "at", "left_anti"), "met")
+              .select("doc_id", "line", "n", "whole", F.explode("head").alias("shingle")))
+    often = keep(starts.groupBy("shingle").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                 .where("low <> high").select("shingle"), "often")
+    suspects = (starts.join(often, "shingle", "left_semi").groupBy("doc_id", "line")
+                .agg(F.count("*").alias("met"), F.min("n").alias("n"))
+                .where(F.col("met") >= F.least(F.lit(IN_COMMON), F.ceil(F.col("n") * similarity)))
+                .join(copies.select("x.doc_id", "x.line"), ["doc_id", "line"], "left_anti")
+                .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    chosen = lines_of(docs.join(suspects, "doc_id")).where(F.array_contains("lines", F.col("line"))).drop("lines")
+    chosen = keep(with_words(chosen), "chosen")
     discard(heads)
+
+    sets = keep(with_marks(chosen, shingle_words, shingle_ranks(chosen, shingle_words))
+                .select(at.alias("at"), F.size("marks").alias("n"), "marks", parity_of(F.col("marks")).alias("parity")),
+                "sets")
+    discard(chosen)
+    met = sets.select("at", "n", "parity", F.posexplode(head_of(F.col("marks"), similarity)).alias("pos", "mark"))
     firsts = (met.groupBy("mark").agg(F.min(F.struct("at", "n", "parity")).alias("first"), F.max("at").alias("last"))
               .where("first.at <> last").drop("last"))
     shared = keep(met.join(firsts, "mark"), "shared")
-    discard(met)
 
     def alike(a: str, b: str) -> Column:
         """Whether sizes and parities allow enough in common: two sets differ in no fewer marks than bits."""
@@ -149,12 +168,6 @@ def repeated_lines(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # The earliest line with a shingle settles most copies, in one comparison each.
     near = keep(shared.alias("own").where((F.col("first.at") < F.col("at")) & alike("own", "first"))
                 .select(F.col("at").alias("x"), F.col("first.at").alias("y")).distinct(), "pairs")
-    suspects = shared.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
-    chosen = lines_of(docs.join(suspects, "doc_id")).where(F.array_contains("lines", F.col("line"))).drop("lines")
-    parities = F.array(*[parity_of(F.filter("marks", lambda mark: F.shiftright(mark, 6).bitwiseAND(F.lit(3)) == k))
-                         for k in range(4)])
-    sets = keep(with_marks(with_words(chosen), shingle_words, ranks)
-                .select(at.alias("at"), size.alias("n"), "marks", parities.alias("parities")), "sets")
     settled = keep(verified(near, sets, similarity).groupBy("x").agg(F.min("y").alias("y")), "settled")
 
     # Whatever is left is compared with every earlier line that shares a rare shingle.

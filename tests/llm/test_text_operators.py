@@ -167,6 +167,21 @@ def test_repeated_lines_need_dataframe_operations_only(spark, monkeypatch):
     assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(1, 1, 1, 0)]
 
 
+def test_lines_with_few_shingles_in_common_are_not_compared(spark, monkeypatch):
+    lines = ["please read the following notice now " + " ".join(f"{n}x{k}" for k in range(20)) for n in range(20)]
+    lines.append(lines[3] + " again")
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    compared, ranks = [], line_dedup.shingle_ranks
+
+    def counted(rows, words):
+        compared.append(rows.count())
+        return ranks(rows, words)
+
+    monkeypatch.setattr(line_dedup, "shingle_ranks", counted)
+    assert [tuple(r) for r in line_dedup.repeated_lines(table).collect()] == [(20, 0, 3, 0)]
+    assert compared == [2]
+
+
 def test_plans_with_shingle_ranks_stay_short(spark):
     # Enough different shingles to give most classes a count.
     rows = [(n, " ".join(str(1000 * n + k) for k in range(1000))) for n in range(150)]
